@@ -45,5 +45,5 @@ def duckdb_result(folder: str, sql: str) -> tuple[list[str], Counter]:
     return columns, bag
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text(encoding="utf-8")
