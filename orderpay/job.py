@@ -23,7 +23,7 @@ from pyspark.sql import SparkSession
 
 from orderpay.plans.report import ReportRun, report_for_settings, write_report
 from orderpay.settings import ReportSettings, SettingsError, load_settings
-from orderpay.sources.lines import read_lines
+from orderpay.sources.lines import read_lines, spread_lines
 from orderpay.sources.orders_csv import accepted_orders
 from orderpay.sources.payments_json import payment_records
 
@@ -32,8 +32,8 @@ log = logging.getLogger("orderpay.job")
 
 def run_report_job(spark: SparkSession, settings: ReportSettings) -> ReportRun:
     """Run the report described by ``settings`` on an existing session."""
-    orders = accepted_orders(read_lines(spark, settings.orders_path), provenance=True)
-    payments = payment_records(read_lines(spark, settings.payments_path), provenance=True)
+    orders = accepted_orders(spread_lines(read_lines(spark, settings.orders_path)), provenance=True)
+    payments = payment_records(spread_lines(read_lines(spark, settings.payments_path)), provenance=True)
     report = report_for_settings(orders, payments, settings)
     return write_report(report, settings.output_path)
 

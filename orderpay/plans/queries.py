@@ -34,10 +34,11 @@ from orderpay.plans.landing import (
     quarantine_malformed_orders,
 )
 from orderpay.plans.report import build_report, report_for_settings, write_report
-from orderpay.schemas import ORDER_COLUMNS, ORDERS_SCHEMA
+from orderpay.schemas import LINES_SCHEMA, ORDER_COLUMNS, ORDERS_SCHEMA, PAYMENTS_SCHEMA
 from orderpay.settings import ReportSettings
 from orderpay.sources.orders_csv import accepted_orders, malformed_order_lines, order_file_status
 from orderpay.sources.payments_json import payment_file_stats, payment_records
+from orderpay.sources.lines import spread_lines
 from orderpay.sources.sinks import write_parquet
 from orderpay.sources.tables import read_table, table_path
 from orderpay.storage import scratch_path
@@ -46,15 +47,17 @@ REPORT_YEAR = 2025
 
 
 def _orders(spark: SparkSession, folder: str, provenance: bool = False) -> DataFrame:
-    return read_table(spark, table_path(folder, "sales_orders"), provenance=provenance)
+    return read_table(spark, table_path(folder, "sales_orders"), provenance=provenance,
+                      schema=ORDERS_SCHEMA)
 
 
 def _payments(spark: SparkSession, folder: str, provenance: bool = False) -> DataFrame:
-    return read_table(spark, table_path(folder, "payments"), provenance=provenance)
+    return read_table(spark, table_path(folder, "payments"), provenance=provenance,
+                      schema=PAYMENTS_SCHEMA)
 
 
 def _lines(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return read_table(spark, table_path(folder, name)).select("file_name", "line_number", "line")
+    return spread_lines(read_table(spark, table_path(folder, name), schema=LINES_SCHEMA))
 
 
 def _report_tables(spark: SparkSession, folder: str, *, approved: bool = False,

@@ -82,8 +82,8 @@ REPORT_SCHEMA = T.StructType(
 # A delivered text file as a table: one row per line, numbered from 1.
 LINES_SCHEMA = T.StructType(
     [
-        T.StructField("file_name", T.StringType(), False),
-        T.StructField("line_number", T.LongType(), False),
-        T.StructField("line", T.StringType(), False),
+        T.StructField("file_name", T.StringType(), True),
+        T.StructField("line_number", T.LongType(), True),
+        T.StructField("line", T.StringType(), True),
     ]
 )

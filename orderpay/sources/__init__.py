@@ -1,6 +1,6 @@
 """Readers for delivered files and landed tables, and the Parquet sink."""
 
-from orderpay.sources.lines import read_lines
+from orderpay.sources.lines import read_lines, spread_lines
 from orderpay.sources.orders_csv import (
     accepted_orders,
     malformed_order_lines,
@@ -31,5 +31,6 @@ __all__ = [
     "read_orders_csv",
     "read_payments_json",
     "read_table",
+    "spread_lines",
     "write_parquet",
 ]

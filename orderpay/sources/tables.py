@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Provenance columns: where a row came from.  Together they identify a row, so
 # they break ties between otherwise equal rows without reading wide columns.
@@ -11,13 +12,17 @@ SOURCE_FILE = "source_file"
 SOURCE_ROW = "source_row"
 
 
-def read_table(spark: SparkSession, path: str, *, provenance: bool = False) -> DataFrame:
+def read_table(spark: SparkSession, path: str, *, provenance: bool = False,
+               schema: StructType | None = None) -> DataFrame:
     """Read a Parquet table; with ``provenance`` add its file path and row index.
 
-    The provenance comes from the scan's hidden metadata, so it costs no extra
-    column reads and leaves filter pushdown and column pruning intact.
+    Given its ``schema`` the reader skips schema inference (a pass over file
+    footers).  The provenance comes from the scan's hidden metadata, so it
+    costs no extra column reads and leaves filter pushdown and column
+    pruning intact.
     """
-    df = spark.read.parquet(path)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    df = reader.parquet(path)
     if provenance:
         df = df.select(
             "*",
