@@ -7,6 +7,7 @@ from orderpay.sources.orders_csv import (
     order_file_status,
     parse_order_lines,
     read_orders_csv,
+    rejected_files,
 )
 from orderpay.sources.payments_json import (
     corrupt_payment_lines,
@@ -31,6 +32,7 @@ __all__ = [
     "read_orders_csv",
     "read_payments_json",
     "read_table",
+    "rejected_files",
     "spread_lines",
     "write_parquet",
 ]
