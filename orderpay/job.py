@@ -4,7 +4,9 @@
 
 Settings are loaded and checked before a session starts or any file is read.
 The job reads the delivered order CSV files and payment JSON Lines files,
-keeps orders only from accepted files, writes the sorted report over the
+writes the names of rejected order files to a small table in the session's
+checkpoint folder, keeps orders only from accepted files, writes the sorted
+report over the
 output path, shows the first 20 rows and prints one JSON status line:
 ``{"succeeded": true, "row_count": N, "exit_code": 0}``.  Any error (bad
 settings, a missing input path, a failed read or write) gives
@@ -21,18 +23,22 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from orderpay.plans.landing import write_rejected_files
 from orderpay.plans.report import ReportRun, report_for_settings, write_report
 from orderpay.settings import ReportSettings, SettingsError, load_settings
 from orderpay.sources.lines import read_lines, spread_lines
 from orderpay.sources.orders_csv import accepted_orders
 from orderpay.sources.payments_json import payment_records
+from orderpay.storage import scratch_path
 
 log = logging.getLogger("orderpay.job")
 
 
 def run_report_job(spark: SparkSession, settings: ReportSettings) -> ReportRun:
     """Run the report described by ``settings`` on an existing session."""
-    orders = accepted_orders(spread_lines(read_lines(spark, settings.orders_path)), provenance=True)
+    order_lines = spread_lines(read_lines(spark, settings.orders_path))
+    rejected = write_rejected_files(order_lines, scratch_path(spark, "rejected-order-files"))
+    orders = accepted_orders(order_lines, provenance=True, rejected=rejected)
     payments = payment_records(spread_lines(read_lines(spark, settings.payments_path)), provenance=True)
     report = report_for_settings(orders, payments, settings)
     return write_report(report, settings.output_path)

@@ -6,6 +6,7 @@ from orderpay.plans.landing import (
     land_payments,
     quarantine_corrupt_payments,
     quarantine_malformed_orders,
+    write_rejected_files,
 )
 from orderpay.plans.report import ReportRun, build_report, report_for_settings, write_report
 
@@ -18,5 +19,6 @@ __all__ = [
     "quarantine_corrupt_payments",
     "quarantine_malformed_orders",
     "report_for_settings",
+    "write_rejected_files",
     "write_report",
 ]

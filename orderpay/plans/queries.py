@@ -32,6 +32,7 @@ from orderpay.plans.landing import (
     land_payments,
     quarantine_corrupt_payments,
     quarantine_malformed_orders,
+    write_rejected_files,
 )
 from orderpay.plans.report import build_report, report_for_settings, write_report
 from orderpay.schemas import LINES_SCHEMA, ORDER_COLUMNS, ORDERS_SCHEMA, PAYMENTS_SCHEMA
@@ -203,7 +204,9 @@ def report_from_deliveries(spark: SparkSession, folder: str, year: int = REPORT_
     Orders come only from accepted files; payments from every non-empty line.
     The run's count and preview are available from ``write_report``.
     """
-    orders = accepted_orders(_lines(spark, folder, "order_files"), provenance=True)
+    order_lines = _lines(spark, folder, "order_files")
+    rejected = write_rejected_files(order_lines, scratch_path(spark, "rejected-order-files"))
+    orders = accepted_orders(order_lines, provenance=True, rejected=rejected)
     payments = payment_records(_lines(spark, folder, "payment_files"), provenance=True)
     run = write_report(build_report(orders, payments, year=year), scratch_path(spark, "report"))
     return run.rows()
