@@ -36,10 +36,12 @@ log = logging.getLogger("orderpay.job")
 
 def run_report_job(spark: SparkSession, settings: ReportSettings) -> ReportRun:
     """Run the report described by ``settings`` on an existing session."""
+    csv = {"sep": settings.orders_sep, "header": settings.orders_header}
     order_lines = spread_lines(read_lines(spark, settings.orders_path))
-    rejected = write_rejected_files(order_lines, scratch_path(spark, "rejected-order-files"))
-    orders = accepted_orders(order_lines, provenance=True, rejected=rejected)
-    payments = payment_records(spread_lines(read_lines(spark, settings.payments_path)), provenance=True)
+    rejected = write_rejected_files(order_lines, scratch_path(spark, "rejected-order-files"), **csv)
+    orders = accepted_orders(order_lines, provenance=True, rejected=rejected, **csv)
+    payments = payment_records(spread_lines(read_lines(spark, settings.payments_path)),
+                               provenance=True, field_names=settings.payment_keys)
     report = report_for_settings(orders, payments, settings)
     return write_report(report, settings.output_path)
 

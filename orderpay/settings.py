@@ -12,13 +12,17 @@ job touches any data, so a typo fails in seconds instead of after a scan.
       approved: false                # payment status to keep
       fraud: false                   # fraud verdict to keep
     app_name: declined-legitimate-report   # optional
+    formats:                       # optional, shown with the defaults
+      orders: {sep: ";", header: true}
+      payments:
+        field_names: {}            # our field -> file key, e.g. order_id: id_pedido
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from pathlib import Path
 from typing import Any
 
@@ -36,6 +40,9 @@ class ReportSettings:
     approved: bool = False
     fraud: bool = False
     app_name: str = "declined-legitimate-report"
+    orders_sep: str = ";"
+    orders_header: bool = True
+    payment_keys: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def from_mapping(cls, raw: Any) -> ReportSettings:
@@ -47,6 +54,24 @@ class ReportSettings:
         app_name = raw.get("app_name", cls.app_name)
         if not isinstance(app_name, str) or not app_name:
             raise SettingsError("'app_name' must be a non-empty string")
+        formats = raw.get("formats") or {}
+        if not isinstance(formats, Mapping):
+            raise SettingsError("'formats' must be a mapping")
+        orders_format = formats.get("orders") or {}
+        payments_format = formats.get("payments") or {}
+        if not isinstance(orders_format, Mapping) or not isinstance(payments_format, Mapping):
+            raise SettingsError("'formats.orders' and 'formats.payments' must be mappings")
+        sep = orders_format.get("sep", ";")
+        if not isinstance(sep, str) or len(sep) != 1:
+            raise SettingsError("'formats.orders.sep' must be one character")
+        header = orders_format.get("header", True)
+        if not isinstance(header, bool):
+            raise SettingsError("'formats.orders.header' must be true or false")
+        keys = payments_format.get("field_names") or {}
+        if not isinstance(keys, Mapping) or not all(
+            isinstance(k, str) and isinstance(v, str) and v for k, v in keys.items()
+        ):
+            raise SettingsError("'formats.payments.field_names' must map field names to keys")
         return cls(
             orders_path=_text(paths, "paths", "orders"),
             payments_path=_text(paths, "paths", "payments"),
@@ -55,6 +80,9 @@ class ReportSettings:
             approved=_flag(filters, "approved"),
             fraud=_flag(filters, "fraud"),
             app_name=app_name,
+            orders_sep=sep,
+            orders_header=header,
+            payment_keys=dict(keys),
         )
 
 
