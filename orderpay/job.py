@@ -26,7 +26,7 @@ from pyspark.sql import SparkSession
 from orderpay.plans.landing import write_rejected_files
 from orderpay.plans.report import ReportRun, report_for_settings, write_report
 from orderpay.settings import ReportSettings, SettingsError, load_settings
-from orderpay.sources.lines import read_lines, spread_lines
+from orderpay.sources.lines import read_lines
 from orderpay.sources.orders_csv import accepted_orders
 from orderpay.sources.payments_json import payment_records
 from orderpay.storage import scratch_path
@@ -37,10 +37,10 @@ log = logging.getLogger("orderpay.job")
 def run_report_job(spark: SparkSession, settings: ReportSettings) -> ReportRun:
     """Run the report described by ``settings`` on an existing session."""
     csv = {"sep": settings.orders_sep, "header": settings.orders_header}
-    order_lines = spread_lines(read_lines(spark, settings.orders_path))
+    order_lines = read_lines(spark, settings.orders_path, spread=True)
     rejected = write_rejected_files(order_lines, scratch_path(spark, "rejected-order-files"), **csv)
     orders = accepted_orders(order_lines, provenance=True, rejected=rejected, **csv)
-    payments = payment_records(spread_lines(read_lines(spark, settings.payments_path)),
+    payments = payment_records(read_lines(spark, settings.payments_path, spread=True),
                                provenance=True, field_names=settings.payment_keys)
     report = report_for_settings(orders, payments, settings)
     return write_report(report, settings.output_path)
