@@ -8,6 +8,7 @@ from orderpay.operators.report import (
     report_columns,
     row_count,
     sort_report,
+    summarize_report,
     with_row_position,
 )
 
@@ -20,6 +21,7 @@ __all__ = [
     "report_columns",
     "row_count",
     "sort_report",
+    "summarize_report",
     "with_outcome",
     "with_row_position",
     "with_total",

@@ -25,6 +25,7 @@ from orderpay.operators.report import (
     report_columns,
     row_count,
     sort_report,
+    summarize_report,
     with_row_position,
 )
 from orderpay.plans.landing import (
@@ -130,6 +131,11 @@ def numbered_report(spark: SparkSession, folder: str) -> DataFrame:
     return public_columns(with_row_position(sort_report(_report_tables(spark, folder))))
 
 
+def report_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The year's report summed per state and payment method."""
+    return summarize_report(public_columns(_report_tables(spark, folder)))
+
+
 def report_first_rows(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
     """The first ``n`` rows of the sorted report, numbered."""
     return preview(_report_tables(spark, folder), n)
@@ -236,4 +242,5 @@ __all__ = [
     "report_from_deliveries",
     "report_from_tables",
     "report_size",
+    "report_summary",
 ]
