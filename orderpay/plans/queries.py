@@ -38,7 +38,12 @@ from orderpay.plans.landing import (
 from orderpay.plans.report import build_report, report_for_settings, write_report
 from orderpay.schemas import LINES_SCHEMA, ORDER_COLUMNS, ORDERS_SCHEMA, PAYMENTS_SCHEMA
 from orderpay.settings import ReportSettings
-from orderpay.sources.orders_csv import accepted_orders, malformed_order_lines, order_file_status
+from orderpay.sources.orders_csv import (
+    accepted_orders,
+    malformed_order_lines,
+    order_file_status,
+    rejects_by_day,
+)
 from orderpay.sources.payments_json import payment_file_stats, payment_records
 from orderpay.sources.lines import spread_lines
 from orderpay.sources.sinks import write_parquet
@@ -162,6 +167,11 @@ def order_file_acceptance(spark: SparkSession, folder: str) -> DataFrame:
     return order_file_status(_lines(spark, folder, "order_files"))
 
 
+def order_rejects_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivery day: order files, rejected files, data lines and malformed lines."""
+    return rejects_by_day(_lines(spark, folder, "order_files"))
+
+
 def malformed_order_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Write the malformed order lines to a quarantine table and read it back."""
     target = scratch_path(spark, "orders-quarantine")
@@ -232,6 +242,7 @@ __all__ = [
     "order_totals",
     "orders_from_files",
     "orders_of_year",
+    "order_rejects_by_day",
     "orders_with_payments",
     "overwrite_demo",
     "payment_file_losses",

@@ -8,6 +8,7 @@ from orderpay.sources.orders_csv import (
     parse_order_lines,
     read_orders_csv,
     rejected_files,
+    rejects_by_day,
 )
 from orderpay.sources.payments_json import (
     corrupt_payment_lines,
@@ -33,6 +34,7 @@ __all__ = [
     "read_payments_json",
     "read_table",
     "rejected_files",
+    "rejects_by_day",
     "spread_lines",
     "write_parquet",
 ]
