@@ -14,7 +14,6 @@ the documented settings of the report job.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderpay.operators.orders import in_year, with_total
 from orderpay.operators.payments import declined_legitimate, flatten_payments, with_outcome
@@ -36,14 +35,9 @@ from orderpay.plans.landing import (
     write_rejected_files,
 )
 from orderpay.plans.report import build_report, report_for_settings, write_report
-from orderpay.schemas import LINES_SCHEMA, ORDER_COLUMNS, ORDERS_SCHEMA, PAYMENTS_SCHEMA
+from orderpay.schemas import LINES_SCHEMA, ORDERS_SCHEMA, PAYMENTS_SCHEMA
 from orderpay.settings import ReportSettings
-from orderpay.sources.orders_csv import (
-    accepted_orders,
-    malformed_order_lines,
-    order_file_status,
-    rejects_by_day,
-)
+from orderpay.sources.orders_csv import accepted_orders, order_file_status, rejects_by_day
 from orderpay.sources.payments_json import payment_file_stats, payment_records
 from orderpay.sources.lines import spread_lines
 from orderpay.sources.sinks import write_parquet
@@ -229,13 +223,11 @@ def report_from_deliveries(spark: SparkSession, folder: str, year: int = REPORT_
 
 
 __all__ = [
-    "ORDER_COLUMNS",
     "corrupt_payment_quarantine",
     "declined_legitimate_payments",
     "fraud_report_from_settings",
     "land_order_files",
     "land_payment_files",
-    "malformed_order_lines",
     "malformed_order_quarantine",
     "numbered_report",
     "order_file_acceptance",
