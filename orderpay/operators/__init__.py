@@ -8,6 +8,7 @@ from orderpay.operators.report import (
     report_columns,
     row_count,
     sort_report,
+    summarize_attempts,
     summarize_report,
     with_row_position,
 )
@@ -21,6 +22,7 @@ __all__ = [
     "report_columns",
     "row_count",
     "sort_report",
+    "summarize_attempts",
     "summarize_report",
     "with_outcome",
     "with_row_position",

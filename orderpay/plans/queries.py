@@ -14,17 +14,18 @@ the documented settings of the report job.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderpay.operators.orders import in_year, with_total
 from orderpay.operators.payments import declined_legitimate, flatten_payments, with_outcome
 from orderpay.operators.report import (
+    join_attempt_counts,
     join_payments,
     preview,
     public_columns,
     report_columns,
-    row_count,
     sort_report,
-    summarize_report,
+    summarize_attempts,
     with_row_position,
 )
 from orderpay.plans.landing import (
@@ -115,14 +116,17 @@ def fraud_report_from_settings(spark: SparkSession, folder: str) -> DataFrame:
                   "output": scratch_path(spark, "fraud-report")},
         "filters": {"year": REPORT_YEAR, "approved": False, "fraud": True},
     })
-    orders = read_table(spark, settings.orders_path, provenance=True)
-    payments = read_table(spark, settings.payments_path, provenance=True)
+    orders = read_table(spark, settings.orders_path, provenance=True, schema=ORDERS_SCHEMA)
+    payments = read_table(spark, settings.payments_path, provenance=True, schema=PAYMENTS_SCHEMA)
     return public_columns(sort_report(report_for_settings(orders, payments, settings)))
 
 
 def report_size(spark: SparkSession, folder: str) -> DataFrame:
     """Number of rows of the year's report, repeats included."""
-    return row_count(_report_tables(spark, folder))
+    counted = join_attempt_counts(
+        in_year(_orders(spark, folder), REPORT_YEAR).select("order_id"),
+        declined_legitimate(_payments(spark, folder)))
+    return counted.agg(F.coalesce(F.sum("attempts"), F.lit(0)).alias("row_count"))
 
 
 def numbered_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,7 +136,10 @@ def numbered_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The year's report summed per state and payment method."""
-    return summarize_report(public_columns(_report_tables(spark, folder)))
+    orders = with_total(in_year(_orders(spark, folder), REPORT_YEAR))
+    return summarize_attempts(join_attempt_counts(
+        orders.select("order_id", "state", "total_amount"),
+        declined_legitimate(_payments(spark, folder)), "payment_method"))
 
 
 def report_first_rows(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
@@ -153,7 +160,9 @@ def overwrite_demo(spark: SparkSession, folder: str) -> DataFrame:
 
 def orders_from_files(spark: SparkSession, folder: str) -> DataFrame:
     """Typed orders of every accepted delivered file."""
-    return accepted_orders(_lines(spark, folder, "order_files"))
+    lines = _lines(spark, folder, "order_files")
+    rejected = write_rejected_files(lines, scratch_path(spark, "rejected-order-files"))
+    return accepted_orders(lines, rejected=rejected)
 
 
 def order_file_acceptance(spark: SparkSession, folder: str) -> DataFrame:
