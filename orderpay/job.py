@@ -4,10 +4,9 @@
 
 Settings are loaded and checked before a session starts or any file is read.
 The job reads the delivered order CSV files and payment JSON Lines files,
-writes the names of rejected order files to a small table in the session's
-checkpoint folder, keeps orders only from accepted files, writes the sorted
-report over the
-output path, shows the first 20 rows and prints one JSON status line:
+writes the names of rejected order files to the place the settings name and
+logs how many there are, keeps orders only from accepted files, writes the
+sorted report over the output path, shows the first 20 rows and prints one JSON status line:
 ``{"succeeded": true, "row_count": N, "exit_code": 0}``.  Any error (bad
 settings, a missing input path, a failed read or write) gives
 ``succeeded: false``, a null row count and exit code 1.  Rejected order
@@ -29,7 +28,6 @@ from orderpay.settings import ReportSettings, SettingsError, load_settings
 from orderpay.sources.lines import read_lines
 from orderpay.sources.orders_csv import accepted_orders
 from orderpay.sources.payments_json import payment_records
-from orderpay.storage import scratch_path
 
 log = logging.getLogger("orderpay.job")
 
@@ -38,9 +36,12 @@ def run_report_job(spark: SparkSession, settings: ReportSettings) -> ReportRun:
     """Run the report described by ``settings`` on an existing session."""
     csv = {"sep": settings.orders_sep, "header": settings.orders_header}
     order_lines = read_lines(spark, settings.orders_path, spread=True)
-    rejected = write_rejected_files(order_lines, scratch_path(spark, "rejected-order-files"), **csv)
+    rejected = write_rejected_files(order_lines, settings.rejected_path, **csv)
+    count = rejected.count()
+    log.log(logging.WARNING if count else logging.INFO,
+            "%d order files rejected; their names are in %s", count, settings.rejected_path)
     orders = accepted_orders(order_lines, provenance=True, rejected=rejected, **csv)
-    payments = payment_records(read_lines(spark, settings.payments_path, spread=True),
+    payments = payment_records(read_lines(spark, settings.payments_path, numbered=False, spread=True),
                                provenance=True, field_names=settings.payment_keys)
     report = report_for_settings(orders, payments, settings)
     return write_report(report, settings.output_path)

@@ -7,6 +7,8 @@ job touches any data, so a typo fails in seconds instead of after a scan.
       orders: landing/orders/        # delivered CSV order files
       payments: landing/payments/    # delivered JSON Lines payment files
       output: reports/declined/      # Parquet report, replaced on each run
+      rejected: reports/rejected/    # optional: names of rejected order files, replaced too;
+                                     # by default beside the output
     filters:
       year: 2025                     # calendar year of order creation, UTC
       approved: false                # payment status to keep
@@ -43,6 +45,12 @@ class ReportSettings:
     orders_sep: str = ";"
     orders_header: bool = True
     payment_keys: Mapping[str, str] = field(default_factory=dict)
+    rejected_path: str = ""
+
+    def __post_init__(self) -> None:
+        if not self.rejected_path:
+            beside = self.output_path.rstrip("/") + "-rejected-order-files"
+            object.__setattr__(self, "rejected_path", beside)
 
     @classmethod
     def from_mapping(cls, raw: Any) -> ReportSettings:
@@ -83,6 +91,7 @@ class ReportSettings:
             orders_sep=sep,
             orders_header=header,
             payment_keys=dict(keys),
+            rejected_path=_text(paths, "paths", "rejected") if "rejected" in paths else "",
         )
 
 
