@@ -17,6 +17,7 @@ import re
 import zlib
 from collections.abc import Callable, Iterator
 from functools import cache
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -26,7 +27,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from orderpay.llm.common import materialize
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
@@ -80,34 +80,39 @@ class _Codes(dict):
         return code
 
 
-def _pack_codes(codes: np.ndarray) -> bytes:
+def _pack(numbers: np.ndarray) -> bytes:
     """Compressed by byte plane, as the upper bytes are mostly zero."""
-    return zlib.compress(codes.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+    return zlib.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
 
 
-def _unpack_codes(packed: bytes) -> np.ndarray:
+def _unpack(packed: bytes) -> np.ndarray:
     planes = np.frombuffer(zlib.decompress(packed), np.uint8).reshape(4, -1)
     return np.ascontiguousarray(planes.T).view("<u4").ravel()
 
 
 def _split_blocks(shards: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """Per block one row with its documents (shard -1) and one per word shard with its words."""
+    """Per block one row with its documents (shard -1) and one per word shard with its words.
+
+    The ``n``-th word of shard ``s`` has the code ``n * shards + s``.  Words keep
+    the order in which they came up, so frequent ones have small codes.
+    """
     def block_rows(block: int, ids: list, coded: list[np.ndarray], words: _Codes) -> pd.DataFrame:
-        spelled = [w.encode() for w in words]
-        shard = np.array([zlib.crc32(w) % shards for w in spelled], np.int64)
-        order = np.argsort(shard, kind="stable")
-        place = np.empty(len(order), np.int64)
-        place[order] = np.arange(len(order))
-        codes = place[np.concatenate(coded)] if words else np.empty(0, np.int64)
-        there, first = np.unique(shard[order], return_index=True)
-        bounds = [*first, len(order)]
-        texts = [SEPARATOR.join([spelled[i] for i in order[a:b]])
-                 for a, b in zip(bounds, bounds[1:], strict=False)]
+        members: list[list[bytes]] = [[] for _ in range(shards)]
+        codes = np.empty(len(words), np.int32)
+        for i, word in enumerate(words):
+            spelled = word.encode()
+            shard = zlib.crc32(spelled) % shards
+            codes[i] = len(members[shard]) * shards + shard
+            members[shard].append(spelled)
+        there = [s for s in range(shards) if members[s]]
+        name = blake2b(f"{block}:".encode() + SEPARATOR.join(map(str.encode, words)), digest_size=8)
+        block = int.from_bytes(name.digest(), "little", signed=True)
         return pd.DataFrame({
             "block": block, "shard": [-1, *there],
             "ids": [ids, *[None] * len(there)],
             "counts": [[len(c) for c in coded], *[None] * len(there)],
-            "body": [_pack_codes(codes), *texts],
+            "body": [_pack(codes[np.concatenate(coded)]),
+                     *(zlib.compress(SEPARATOR.join(members[s]), 1) for s in there)],
         })
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -117,7 +122,7 @@ def _split_blocks(shards: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd
             for id, text in zip(batch["id"], batch["text"], strict=True):
                 parts = spaced_words(text or "")
                 ids.append(id)
-                coded.append(np.fromiter(map(words.__getitem__, parts), np.int64, len(parts)))
+                coded.append(np.fromiter(map(words.__getitem__, parts), np.int32, len(parts)))
                 total += len(parts)
                 if total > BLOCK_WORDS or len(words) > BLOCK_DISTINCT or len(ids) >= 100_000:
                     yield block_rows(number, ids, coded, words)
@@ -140,7 +145,7 @@ def _encode_words(path: str) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.D
                 if shard != current:
                     current, known = shard, {}
                 found = []
-                for word in body.split(SEPARATOR):
+                for word in zlib.decompress(body).split(SEPARATOR):
                     ids = known.get(word)
                     if ids is None:
                         ids = known[word] = to_ids(word.decode())
@@ -149,18 +154,29 @@ def _encode_words(path: str) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.D
                 flat = np.fromiter((i for ids in found for i in ids), "<u4", int(lengths.sum()))
                 head = np.array([len(found)], "<u4")
                 yield pd.DataFrame({"block": [block], "shard": [shard], "body": [
-                    np.concatenate([head, lengths, flat]).tobytes()]})
+                    _pack(np.concatenate([head, lengths, flat]))]})
 
     return encode
 
 
-def _reassemble(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _lookup(parts: list[tuple[int, np.ndarray]], shards: int) -> tuple[np.ndarray, ...]:
+    """By code, the length and start of each word's ids; and the ids of all words."""
+    most = max((int(p[0]) for _, p in parts), default=0)
+    lengths, starts = np.zeros((2, most * shards), np.int32)
+    ids, end = [np.empty(0, "<u4")], 0
+    for shard, part in parts:
+        size = part[1:part[0] + 1]
+        ids.append(part[part[0] + 1:])
+        lengths[shard::shards][:len(size)] = size
+        starts[shard::shards][:len(size)] = end + np.cumsum(size) - size
+        end += len(ids[-1])
+    return lengths, starts, np.concatenate(ids)
+
+
+def _reassemble(shards: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     """Documents of each block from its rows, which come sorted by block and shard."""
-    def documents(docs: tuple, parts: list[np.ndarray]) -> Iterator[pd.DataFrame]:
-        lengths = np.concatenate([np.empty(0, np.int64), *(p[1:p[0] + 1] for p in parts)]).astype(
-            np.int64)
-        flat = np.concatenate([np.empty(0, "<u4"), *(p[p[0] + 1:] for p in parts)]).astype("<u4")
-        starts = np.cumsum(lengths) - lengths
+    def documents(docs: tuple, parts: list[tuple[int, np.ndarray]]) -> Iterator[pd.DataFrame]:
+        lengths, starts, flat = _lookup(parts, shards)
         ids, counts, codes = docs
         ends = np.cumsum(counts)
         for first in range(0, len(ids), 500):
@@ -168,25 +184,31 @@ def _reassemble(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for n, end in zip(counts[first:first + 500], ends[first:first + 500], strict=True):
                 own = codes[end - n:end]
                 size = lengths[own]
+                if not size.all():
+                    raise ValueError("the documents came in another order when read again; "
+                                     "write them to a table first")
                 ahead = np.cumsum(size)
                 total = int(ahead[-1]) if n else 0
                 packed.append(flat[np.repeat(starts[own] - ahead + size, size)
                                    + np.arange(total)].tobytes())
             yield pd.DataFrame({"id": ids[first:first + 500], "token_ids": packed})
 
-    current, docs, parts = None, None, []
-    for batch in batches:
-        for block, shard, ids, counts, body in batch.itertuples(index=False):
-            if block != current:
-                if docs:
-                    yield from documents(docs, parts)
-                current, docs, parts = block, None, []
-            if shard < 0:
-                docs = (list(ids), np.asarray(counts, np.int64), _unpack_codes(body))
-            else:
-                parts.append(np.frombuffer(body, "<u4"))
-    if docs:
-        yield from documents(docs, parts)
+    def reassemble(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, docs, parts = None, None, []
+        for batch in batches:
+            for block, shard, ids, counts, body in batch.itertuples(index=False):
+                if block != current:
+                    if docs:
+                        yield from documents(docs, parts)
+                    current, docs, parts = block, None, []
+                if shard < 0:
+                    docs = (list(ids), np.asarray(counts, np.int64), _unpack(body))
+                else:
+                    parts.append((shard, _unpack(body)))
+        if docs:
+            yield from documents(docs, parts)
+
+    return reassemble
 
 
 def encode(docs: DataFrame, *, id: str = "doc_id", text: str = "text",
@@ -195,6 +217,10 @@ def encode(docs: DataFrame, *, id: str = "doc_id", text: str = "text",
 
     A null text counts as empty and has no ids.  Ids may be null or repeat;
     each input row gives one output row.  Other columns are left out.
+
+    ``docs`` is read twice, once for the words and once for the documents, and
+    must give its rows in the same order, as a table does.  A block is named by
+    its words, so a different order fails the job and never mixes texts up.
     """
     spark = docs.sparkSession
     path = ranks_path(tokenizer_dir)
@@ -203,9 +229,8 @@ def encode(docs: DataFrame, *, id: str = "doc_id", text: str = "text",
     schema = StructType.fromDDL("block long, shard int, ids array<long>, counts array<int>, "
                                 "body binary")
     schema.fields[2] = StructField("ids", ArrayType(kind))
-    blocks = materialize(
-        docs.select(F.col(id).alias("id"), F.col(text).cast("string").alias("text"))
-        .mapInPandas(_split_blocks(shards), schema), "word-blocks")
+    blocks = docs.select(F.col(id).alias("id"), F.col(text).cast("string").alias("text")).mapInPandas(
+        _split_blocks(shards), schema)
     encoded = (
         blocks.where("shard >= 0").select("block", "shard", "body")
         .repartition("shard").sortWithinPartitions("shard")
@@ -215,7 +240,7 @@ def encode(docs: DataFrame, *, id: str = "doc_id", text: str = "text",
     return (
         blocks.where("shard < 0").unionByName(encoded, allowMissingColumns=True)
         .repartition("block").sortWithinPartitions("block", "shard")
-        .mapInPandas(_reassemble, result)
+        .mapInPandas(_reassemble(shards), result)
         .select(F.col("id").alias(id), "token_ids")
     )
 
