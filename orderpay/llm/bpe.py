@@ -38,7 +38,7 @@ _SPACED_WORD = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+")
 _PLAIN = tuple(s + " " for s in SPACES if s.isascii())
 _OTHER = tuple(s + " " for s in SPACES if not s.isascii())
 
-BLOCK_WORDS, BLOCK_DISTINCT = 4_000_000, 400_000
+BLOCK_WORDS, BLOCK_DISTINCT = 1_500_000, 200_000
 SEPARATOR = b"\xff"  # no UTF-8 text contains this byte
 
 
