@@ -50,6 +50,11 @@ def year_window(ts: str | Column, year: int, time_zone: str = "UTC") -> Column:
     return (ts >= low) & (ts < high)
 
 
+def utc_date(ts: str | Column) -> Column:
+    """The calendar day of ``ts`` in UTC, whatever the session's zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86_400).cast("int"))
+
+
 def outcome_is(approved: bool, fraud: bool, approved_col: str = "approved",
                fraud_col: str = "fraud_check.is_fraud") -> Column:
     """True when the payment status and fraud verdict equal the chosen flags.

@@ -1,5 +1,11 @@
 """DataFrame-to-DataFrame operators of the report, one per step."""
 
+from orderpay.operators.attempts import (
+    decline_recovery,
+    decline_trend,
+    reconcile_payments,
+    unmatched_payments,
+)
 from orderpay.operators.orders import in_year, with_total
 from orderpay.operators.payments import declined_legitimate, flatten_payments, with_outcome
 from orderpay.operators.report import (
@@ -14,16 +20,20 @@ from orderpay.operators.report import (
 )
 
 __all__ = [
+    "decline_recovery",
+    "decline_trend",
     "declined_legitimate",
     "flatten_payments",
     "in_year",
     "join_payments",
     "preview",
+    "reconcile_payments",
     "report_columns",
     "row_count",
     "sort_report",
     "summarize_attempts",
     "summarize_report",
+    "unmatched_payments",
     "with_outcome",
     "with_row_position",
     "with_total",

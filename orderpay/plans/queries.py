@@ -16,6 +16,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderpay.operators.attempts import (
+    decline_recovery,
+    decline_trend,
+    reconcile_payments,
+    unmatched_payments,
+)
 from orderpay.operators.orders import in_year, with_total
 from orderpay.operators.payments import declined_legitimate, flatten_payments, with_outcome
 from orderpay.operators.report import (
@@ -156,6 +162,28 @@ def overwrite_demo(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(ORDERS_SCHEMA).parquet(target)
 
 
+# --- payment attempts and their orders ----------------------------------------
+
+def false_decline_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month and payment method, the share of legitimate attempts that was declined."""
+    return decline_trend(_payments(spark, folder))
+
+
+def false_decline_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """The year's orders hit by a false decline: paid after all or lost, and their value."""
+    return decline_recovery(_orders(spark, folder), _payments(spark, folder), REPORT_YEAR)
+
+
+def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order id, what was ordered against what was paid."""
+    return reconcile_payments(_orders(spark, folder), _payments(spark, folder))
+
+
+def payments_without_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Payments that match no order, why, and the order that they most likely mean."""
+    return unmatched_payments(_orders(spark, folder), _payments(spark, folder))
+
+
 # --- delivered order files -----------------------------------------------------
 
 def orders_from_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -234,6 +262,8 @@ def report_from_deliveries(spark: SparkSession, folder: str, year: int = REPORT_
 __all__ = [
     "corrupt_payment_quarantine",
     "declined_legitimate_payments",
+    "false_decline_recovery",
+    "false_decline_trend",
     "fraud_report_from_settings",
     "land_order_files",
     "land_payment_files",
@@ -247,8 +277,10 @@ __all__ = [
     "orders_with_payments",
     "overwrite_demo",
     "payment_file_losses",
+    "payment_reconciliation",
     "payments_from_files",
     "payments_with_outcome",
+    "payments_without_order",
     "report_columns_of_join",
     "report_first_rows",
     "report_from_deliveries",
