@@ -37,6 +37,7 @@ from orderpay.operators.report import (
 from orderpay.plans.landing import (
     land_orders,
     land_payments,
+    land_repaired_orders,
     quarantine_corrupt_payments,
     quarantine_malformed_orders,
     write_rejected_files,
@@ -50,6 +51,7 @@ from orderpay.sources.lines import spread_lines
 from orderpay.sources.sinks import write_parquet
 from orderpay.sources.tables import read_table, table_path
 from orderpay.storage import scratch_path
+from orderpay.streaming import start_burst_stream
 
 REPORT_YEAR = 2025
 
@@ -184,6 +186,16 @@ def payments_without_order(spark: SparkSession, folder: str) -> DataFrame:
     return unmatched_payments(_orders(spark, folder), _payments(spark, folder))
 
 
+def card_testing_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bursts of attempts on one order, from the payments read as a stream."""
+    # A file source takes a folder or a pattern, and the table may be a single file.
+    payments = spark.readStream.schema(PAYMENTS_SCHEMA).parquet(
+        table_path(folder, "payments").removesuffix("t") + "[t]")
+    target = scratch_path(spark, "card-testing-bursts")
+    start_burst_stream(payments, target, target + "-progress").awaitTermination()
+    return spark.read.parquet(target)
+
+
 # --- delivered order files -----------------------------------------------------
 
 def orders_from_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -210,6 +222,14 @@ def malformed_order_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
+def repaired_order_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the orders that can be saved from rejected files (the rest goes to quarantine), read back."""
+    lines = _lines(spark, folder, "order_files")
+    target = scratch_path(spark, "orders-repaired")
+    rejected = write_rejected_files(lines, target + "-rejected-files")
+    return spark.read.parquet(land_repaired_orders(lines, rejected, target, target + "-quarantine"))
+
+
 def land_order_files(spark: SparkSession, folder: str) -> DataFrame:
     """Land the accepted order files as Parquet (rejected names beside it), read back."""
     target = scratch_path(spark, "orders-landed")
@@ -260,6 +280,7 @@ def report_from_deliveries(spark: SparkSession, folder: str, year: int = REPORT_
 
 
 __all__ = [
+    "card_testing_bursts",
     "corrupt_payment_quarantine",
     "declined_legitimate_payments",
     "false_decline_recovery",
@@ -287,4 +308,5 @@ __all__ = [
     "report_from_tables",
     "report_size",
     "report_summary",
+    "repaired_order_files",
 ]

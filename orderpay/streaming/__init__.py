@@ -1,5 +1,6 @@
-"""Structured Streaming version of the report."""
+"""Structured Streaming: the report and the card-testing bursts, kept current."""
 
+from orderpay.streaming.burst_stream import payment_bursts, start_burst_stream
 from orderpay.streaming.report_stream import payment_stream, start_report_stream
 
-__all__ = ["payment_stream", "start_report_stream"]
+__all__ = ["payment_bursts", "payment_stream", "start_burst_stream", "start_report_stream"]
