@@ -5,12 +5,17 @@ the gap.  That is a session window.  It has no watermark, since
 payments may arrive months late and all count, so the state keeps one small row
 per run of attempts for good.  Late attempts can extend or join earlier bursts;
 each micro-batch therefore replaces the list of bursts, which is short.
+
+One order may take a large share of all attempts.  Each task first merges its own
+attempts into runs, so that such an order is shuffled as a few rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from datetime import timedelta
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,6 +26,18 @@ GAP = timedelta(hours=6)
 LEAST_ATTEMPTS = 10
 
 
+def _merge_runs(gap: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            batch = batch.sort_values(["order_id", "at"])
+            goes_on = (batch["order_id"] == batch["order_id"].shift()) & (batch["at"].diff() < gap)
+            yield batch.groupby((~goes_on).cumsum()).agg(
+                order_id=("order_id", "first"), first=("at", "min"), last=("at", "max"),
+                attempts=("at", "size"), declined=("declined", "sum"))
+
+    return merge
+
+
 def payment_bursts(payments: DataFrame, *, gap: timedelta = GAP,
                    least_attempts: int = LEAST_ATTEMPTS) -> DataFrame:
     """Runs of at least ``least_attempts`` attempts on one order, each less than ``gap`` apart.
@@ -28,14 +45,18 @@ def payment_bursts(payments: DataFrame, *, gap: timedelta = GAP,
     Works on a table as on a stream.  Attempts without order id or time are
     left out, and repeated rows each count.
     """
+    micros = gap // timedelta(microseconds=1)
+    runs = payments.where("order_id IS NOT NULL AND processed_at IS NOT NULL").select(
+        "order_id", F.unix_micros("processed_at").alias("at"),
+        F.coalesce(~F.col("approved"), F.lit(False)).cast("long").alias("declined"),
+    ).mapInPandas(_merge_runs(micros), "order_id string, first long, last long, attempts long, declined long")
     # A session window also takes in what follows after exactly its gap.
-    within = f"{gap // timedelta(microseconds=1) - 1} microseconds"
-    runs = payments.where("order_id IS NOT NULL AND processed_at IS NOT NULL").groupBy(
-        "order_id", F.session_window("processed_at", within).alias("_run"),
-    ).agg(
-        F.max("processed_at").alias("ended_at"), F.count(F.lit(1)).alias("attempts"),
-        F.count_if(~F.col("approved")).alias("declined"))
-    return runs.where(F.col("attempts") >= least_attempts).select(
+    open_for = F.concat((F.col("last") - F.col("first") + micros - 1).cast("string"), F.lit(" microseconds"))
+    bursts = runs.groupBy(
+        "order_id", F.session_window(F.timestamp_micros("first"), open_for).alias("_run"),
+    ).agg(F.timestamp_micros(F.max("last")).alias("ended_at"), F.sum("attempts").alias("attempts"),
+          F.sum("declined").alias("declined"))
+    return bursts.where(F.col("attempts") >= least_attempts).select(
         "order_id", F.col("_run.start").alias("started_at"), "ended_at", "attempts", "declined")
 
 
