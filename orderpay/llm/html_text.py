@@ -6,7 +6,7 @@ of child densities is largest for the element that holds the article's
 paragraphs.  The lowest density on the path from there up to the body is the
 threshold for content: below it, menus and notes are left aside.
 
-Elements that are never part of an article, by their tag or by the words in
+Elements that are never part of an article, by their tag or by a whole name in
 their class, id or role, are taken out before anything is counted.
 """
 
@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<![^>]*>|<\?[^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>",
     re.DOTALL)
-_NAMES = re.compile(r"(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
-_HIDDEN = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?until)|display\s*:\s*none", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?")
+_NOT_SHOWN = re.compile(r"(?:^|;)\s*display\s*:\s*none\b", re.IGNORECASE)
 
 NO_CONTENT = frozenset(
     "aside button canvas datalist dialog footer form head iframe input label menu nav noscript "
@@ -76,9 +76,13 @@ def _is_boilerplate(tag: str, attributes: str, parent: Element) -> bool:
         return True
     if not attributes or tag in ("html", "body", "article", "main"):
         return False
-    names = " ".join(_NAMES.findall(attributes)).lower()
-    return bool(BOILERPLATE_NAMES.intersection(re.split(r"[^a-z0-9]+", names))
-                or _HIDDEN.search(attributes))
+    # Of attributes that repeat, the first counts.
+    given = {name.lower(): value.strip("\"'") for name, value in
+             reversed(_ATTRIBUTE.findall(attributes))}
+    names = " ".join(given.get(a, "") for a in ("class", "id", "role")).lower().split()
+    return (not BOILERPLATE_NAMES.isdisjoint(names)
+            or given.get("hidden", "until-found").lower() != "until-found"
+            or bool(_NOT_SHOWN.search(given.get("style", ""))))
 
 
 def parse(page: str) -> Element:

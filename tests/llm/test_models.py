@@ -86,6 +86,23 @@ PAGES = {
 }
 
 
+@pytest.mark.parametrize("attributes", [
+    'class="content with-sidebar"', 'style="overflow:hidden"', 'class="overflow-hidden"',
+    'aria-hidden="false"', 'id=share-price', 'data-role="banner"', 'hidden="until-found"'])
+def test_wrappers_keep_their_article(attributes):
+    for tag in ("article", "section"):
+        page = f"<div {attributes}><{tag}><p>{PROSE}</p></{tag}></div>"
+        assert html_text.main_text(page) == PROSE.strip()
+
+
+@pytest.mark.parametrize("attributes", [
+    'class="wide Sidebar"', "id=comments", "role='banner'", "hidden", 'hidden=""',
+    'style="color:red; display: none"'])
+def test_named_and_hidden_parts_are_left_out(attributes):
+    page = f"<article><p>{PROSE}</p><div {attributes}><p>Not this. {PROSE}</p></div></article>"
+    assert html_text.main_text(page) == PROSE.strip()
+
+
 def test_page_text(spark):
     for page, text in PAGES.items():
         assert html_text.main_text(page) == text
