@@ -69,7 +69,8 @@ def spaced_words(text: str) -> list[str]:
     if "\0" in text or any(s in text for s in _PLAIN) or (
             not text.isascii() and any(s in text for s in _OTHER)):
         return _SPACED_WORD.findall(text)
-    return text.replace(" ", "\0 ").split("\0") if text else []
+    # A space at the start has nothing before it to be cut from.
+    return text.replace(" ", "\0 ").removeprefix("\0").split("\0") if text else []
 
 
 class _Codes(dict):

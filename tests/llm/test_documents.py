@@ -141,8 +141,9 @@ def test_fingerprint_is_the_majority_of_bits():
 
 def test_encoding_round_trip(docs, empty):
     to_ids = bpe.load_encoder(bpe.ranks_path())
-    texts = {r[0]: r[1] or "" for r in odd_rows()}
-    rows = bpe.decode(bpe.encode(docs)).collect()
+    spaced = [(1_000, " ", "other", None), (1_001, " hello", "other", None)]
+    texts = {r[0]: r[1] or "" for r in [*odd_rows(), *spaced]}
+    rows = bpe.decode(bpe.encode(docs.union(docs.sparkSession.createDataFrame(spaced, SCHEMA)))).collect()
     assert len(rows) == len(texts)
     for r in rows:
         assert np.frombuffer(r.token_ids, "<u4").tolist() == to_ids(texts[r.doc_id])
