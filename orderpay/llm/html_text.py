@@ -4,7 +4,10 @@ Every element gets a density: characters per tag, raised where they are not
 link text and compared with how much of the whole page is.  An element's sum
 of child densities is largest for the element that holds the article's
 paragraphs.  The lowest density on the path from there up to the body is the
-threshold for content: below it, menus and notes are left aside.
+threshold for content: below it, link lists, teasers and notes are left aside.
+An <article> or <main> around that element bounds the text; without one, its
+parent does.  Bare text, paragraphs and headings inside these bounds stay
+however short they are.
 
 Elements that are never part of an article, by their tag or by a whole name in
 their class, id or role, are taken out before anything is counted.
@@ -42,6 +45,8 @@ BLOCKS = frozenset(
 ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"),
         "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 SHIELDS = frozenset("article body div dl main ol section table td th ul".split())
+GROUPS = frozenset(
+    "article blockquote center details div dl fieldset figure ol section table ul".split())
 BOILERPLATE_NAMES = frozenset(
     "ad ads adsense advert advertisement adverts advertising banner breadcrumb breadcrumbs comment "
     "comments complementary consent contentinfo cookie cookies disqus footer gdpr masthead menu nav "
@@ -62,6 +67,8 @@ class Element:
     tags: int = 0
     link_chars: int = 0
     link_tags: int = 0
+    lines: int = 0
+    link_lines: int = 0
     density: float = 0.0
     density_sum: float = 0.0
 
@@ -145,6 +152,14 @@ def _measure(root: Element) -> list[Element]:
         element.link_chars = (element.chars if element.tag == "a"
                               else sum(c.link_chars for c in below))
         element.link_tags = sum((c.tag == "a") + c.link_tags for c in below)
+        # A table row is one line; links between blocks are lines of their own.
+        if element.tag != "tr" and any(c.lines for c in below):
+            alone = [c for c in below if c.chars and not c.lines and not own]
+            element.lines = sum(c.lines for c in below) + len(alone) + (own > 0)
+            element.link_lines = sum(c.link_lines for c in below) + sum(
+                c.link_chars == c.chars for c in alone)
+        elif element.chars and element.tag in BLOCKS:
+            element.lines, element.link_lines = 1, int(element.link_chars == element.chars)
     linked = root.link_chars / max(root.chars, 1)
     for element in reversed(order):
         chars, links, tags = element.chars, element.link_chars, max(element.tags, 1)
@@ -157,49 +172,55 @@ def _measure(root: Element) -> list[Element]:
     return order
 
 
-def content_roots(root: Element) -> list[Element]:
-    """The elements that hold the main text, in page order."""
+def content_root(root: Element) -> Element:
+    """The element that bounds the main text; what does not belong to it is marked dropped."""
     order = _measure(root)
     best = max(order, key=lambda x: x.density_sum)
     if not best.density_sum:
-        return [root]  # no element below the body has text
-    threshold, above = best.density, best.parent
-    while above and above.parent:
-        threshold, above = min(threshold, above.density), above.parent
-    article = best
-    while article and article.tag not in ("article", "main"):
-        article = article.parent
-    if article:
-        return [article]
-    if not best.parent:
-        return [best]
-    # Parts of the article may lie beside the densest element, like its heading.
-    return [c for c in best.parent.children()
-            if c is best or c.density >= threshold or re.fullmatch("h[1-6]", c.tag)]
+        return root  # no element below the body has text
+    threshold, path, bounds = best.density, {id(best)}, None
+    above: Element | None = best
+    while above:
+        path.add(id(above))
+        if above.parent:
+            threshold = min(threshold, above.density)
+        if above.tag in ("article", "main"):
+            bounds = above
+        above = above.parent
+    named = bounds is not None
+    bounds = bounds or best.parent or best
+    left = [bounds]
+    while left:
+        element = left.pop()
+        # Without a tag that names the article, thin groups beside it are not known to be its own.
+        beside = not named and element is not best and id(element) in path
+        for part in element.children():
+            if id(part) not in path and part.density < threshold and (
+                    part.tag in GROUPS or part.tag == "td" and id(element) in path - {id(best)}):
+                part.dropped = beside or 3 * part.link_lines >= max(part.lines, 1)
+            if not part.dropped:
+                left.append(part)
+    return bounds
 
 
 def main_text(page: str | None) -> str:
     """The article's text: a line for each block, white space in it made single spaces."""
     lines: list[list[str]] = [[]]
 
-    def gather(roots: list[Element]) -> None:
-        left: list[Element | str | None] = list(reversed(roots))
-        while left:
-            part = left.pop()
-            if part is None:
+    left: list[Element | str | None] = [content_root(parse(page or ""))]
+    while left:
+        part = left.pop()
+        if part is None:
+            lines.append([])
+        elif isinstance(part, str):
+            lines[-1].append(part)
+        elif part.tag == "br":
+            lines[-1].append(" ")
+        elif not part.dropped:
+            if part.tag in BLOCKS:
                 lines.append([])
-            elif isinstance(part, str):
-                lines[-1].append(part)
-            elif part.tag == "br":
-                lines[-1].append(" ")
-            else:
-                block = part.tag in BLOCKS
-                if block:
-                    lines.append([])
-                    left.append(None)
-                left.extend(reversed(part.parts))
-
-    gather(content_roots(parse(page or "")))
+                left.append(None)
+            left.extend(reversed(part.parts))
     return "\n".join(filter(None, (" ".join("".join(x).split()) for x in lines)))
 
 

@@ -103,6 +103,25 @@ def test_named_and_hidden_parts_are_left_out(attributes):
     assert html_text.main_text(page) == PROSE.strip()
 
 
+LINKS = "<ul><li><a href=/1>First</a></li><li><a href=/2>Second</a></li></ul>"
+TEASER = "<div><h3><a href=/3>Another story</a></h3><p>It is told in a few words.</p></div>"
+
+
+@pytest.mark.parametrize("tag", ["main", "article"])
+def test_link_lists_and_teasers_in_an_article_are_left_out(tag):
+    page = (f"<{tag}>{LINKS}<h1>Title</h1><section><p>{PROSE}</p><p>Short.</p>bare<p>{PROSE}</p>{LINKS}"
+            f"</section><section><h2>Notes</h2><p>See <a href=/4>there</a>.</p></section>{TEASER}</{tag}>")
+    assert html_text.main_text(page).split("\n") == [
+        "Title", PROSE.strip(), "Short.", "bare", PROSE.strip(), "Notes", "See there."]
+
+
+def test_bare_text_and_short_paragraphs_beside_the_densest_part_stay():
+    page = (f"<div>{LINKS}Bare words <b>in bold</b><div><p>{PROSE}</p><p>{PROSE}</p></div>"
+            f"<p>The end.</p>{TEASER}</div>")
+    assert html_text.main_text(page).split("\n") == [
+        "Bare words in bold", PROSE.strip(), PROSE.strip(), "The end."]
+
+
 def test_page_text(spark):
     for page, text in PAGES.items():
         assert html_text.main_text(page) == text
