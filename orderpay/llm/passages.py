@@ -12,6 +12,10 @@ anchors, so only texts around the same anchor need to be compared:
    shard's task builds suffix automata over them in corpus order and streams
    every stretch through the automaton of its forerunners; where the matching
    statistic reaches the window length, the match is removed.
+3. An anchor with more than ``COMPARED`` different surroundings, like a stock
+   phrase, would make an automaton that grows with the corpus.  Its windows are
+   sharded one by one instead, each by a hash of all its words, and all but the
+   first of equal windows are removed.
 
 The references grow with the corpus, so each task gets its own shard of them
 instead of all.
@@ -30,12 +34,14 @@ from pyspark.sql import functions as F
 from orderpay.llm.common import materialize
 
 WINDOW, ANCHOR = 20, 5
+COMPARED = 1_000
 MULTIPLIER = 0x9E3779B97F4A7C15
 _SPACE = np.zeros(256, bool)
 _SPACE[list(b" \t\n\v\f\r")] = True
 
 STRETCH = ("anchor long, content long, id long, doc long, at int, first int, windows int, "
            "known boolean")
+MARK = "anchor long, id long, doc long, at int, first int, windows int, known boolean, many boolean"
 
 
 @cache
@@ -98,8 +104,23 @@ def stretches(words: np.ndarray) -> tuple[np.ndarray, ...]:
     return anchors[at].view(np.int64), content.view(np.int64), at, first, last - first
 
 
+def _set_apart(anchor: np.ndarray, content: np.ndarray, id: np.ndarray, doc: np.ndarray,
+               at: np.ndarray, first: np.ndarray, windows: np.ndarray) -> pd.DataFrame:
+    """The stretches of a batch.  Those that it repeats are ``known``, and dealt out evenly."""
+    order = np.lexsort((at, doc, id, content, anchor))
+    anchor, content = anchor[order], content[order]
+    known = np.r_[False, (anchor[1:] == anchor[:-1]) & (content[1:] == content[:-1])]
+    # Copies of one row are one document, not repeats of each other.
+    same = np.r_[False, (doc[order][1:] == doc[order][:-1]) & (at[order][1:] == at[order][:-1])]
+    return pd.DataFrame({
+        "anchor": np.where(known, _mixed(order.astype(np.uint64)).view(np.int64), anchor),
+        "content": np.where(known, 0, content), "id": np.where(known, 0, id[order]),
+        "doc": doc[order], "at": at[order], "first": first[order], "windows": windows[order],
+        "known": known,
+    })[~same]
+
+
 def _find_stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """All stretches.  Those that a batch repeats are ``known``, and dealt out evenly."""
     for batch in batches:
         found = [stretches(word_hashes(t)) for t in batch["text"]]
         counts = [len(f[0]) for f in found]
@@ -107,47 +128,41 @@ def _find_stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             continue
         anchor, content, at, first, windows = map(np.concatenate, zip(*found, strict=True))
         id, doc = (np.repeat(batch[c].to_numpy(np.int64), counts) for c in ("id", "doc"))
-        order = np.lexsort((at, doc, id, content, anchor))
-        anchor, content = anchor[order], content[order]
-        known = np.r_[False, (anchor[1:] == anchor[:-1]) & (content[1:] == content[:-1])]
-        # Copies of one row are one document, not repeats of each other.
-        same = np.r_[False, (doc[order][1:] == doc[order][:-1]) & (at[order][1:] == at[order][:-1])]
-        keep = ~same
-        yield pd.DataFrame({
-            "anchor": np.where(known, _mixed(order.astype(np.uint64)).view(np.int64), anchor),
-            "content": np.where(known, 0, content), "id": np.where(known, 0, id[order]),
-            "doc": doc[order], "at": at[order], "first": first[order], "windows": windows[order],
-            "known": known,
-        })[keep]
-
-
-def _judge(group: pd.DataFrame) -> pd.DataFrame:
-    """Of whole anchors, sorted: what is known already, and what is to be compared."""
-    anchor, content, known = (group[c].to_numpy() for c in ("anchor", "content", "known"))
-    new_anchor = np.r_[True, anchor[1:] != anchor[:-1]]
-    new = new_anchor | np.r_[True, content[1:] != content[:-1]]
-    copy = np.r_[False, (group["doc"].to_numpy()[1:] == group["doc"].to_numpy()[:-1])
-                 & (group["at"].to_numpy()[1:] == group["at"].to_numpy()[:-1])] & ~new
-    number = np.cumsum(new_anchor) - 1
-    contents = np.bincount(number[new & ~known], minlength=number[-1] + 1)
-    result = group.drop(columns="content").assign(known=known | ~new)
-    return result[(known | ~new | (contents[number] > 1)) & ~copy]
+        yield _set_apart(anchor, content, id, doc, at, first, windows)
 
 
 def _judge_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    held: list[pd.DataFrame] = []
+    """Of stretches sorted by anchor and content: what is known, and what is to be compared.
+
+    However common an anchor is, only two rows are held: the last one, and the
+    anchor's first one until a second content shows that it is to be compared.
+    ``many`` is true once for each anchor with more than ``COMPARED`` contents.
+    """
+    last = waiting = None
     for batch in batches:
         if not len(batch):
             continue
-        anchor = batch["anchor"].to_numpy()
-        whole = int(np.searchsorted(anchor, anchor[-1]))  # the last anchor may go on
-        if whole or (held and held[-1]["anchor"].iat[-1] != anchor[0]):
-            ready = pd.concat([*held, batch[:whole]])
-            held = []
-            yield _judge(ready)
-        held.append(batch[whole:])
-    if held:
-        yield _judge(pd.concat(held))
+        rows = batch if last is None else pd.concat([last[0], batch])
+        anchor, content, doc, at, known = (
+            rows[c].to_numpy() for c in ("anchor", "content", "doc", "at", "known"))
+        new_anchor = np.r_[True, anchor[1:] != anchor[:-1]]
+        new = new_anchor | np.r_[True, content[1:] != content[:-1]]
+        copy = np.r_[False, (doc[1:] == doc[:-1]) & (at[1:] == at[:-1])] & ~new
+        starts, number, total = np.flatnonzero(new_anchor), np.cumsum(new_anchor) - 1, np.cumsum(new)
+        nth = total - total[starts][number] + 1
+        if last is not None:
+            nth[number == 0] += last[1] - 1
+        several = nth[np.r_[starts[1:], len(nth)] - 1] > 1
+        keep = (known | ~new | several[number]) & ~copy
+        keep[0] &= last is None  # otherwise judged with the batch before
+        result = rows.drop(columns="content").assign(
+            known=known | ~new, many=new & (nth == COMPARED + 1))
+        if waiting is not None and several[0]:
+            yield waiting
+        if last is None or several[0] or len(starts) > 1:
+            waiting = None if several[-1] else result[starts[-1]:starts[-1] + 1]
+        last = rows[-1:], nth[-1]
+        yield result[keep]
 
 
 class SuffixAutomaton:
@@ -215,15 +230,23 @@ def _spans(doc: int, first: int, matches: Iterable[int]) -> Iterator[tuple[int,
 
 
 def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Stream the stretches, sorted by anchor and place, through their forerunners' automaton."""
+    """Stream the stretches, sorted by anchor and place, through their forerunners' automaton.
+
+    Rows without words are single windows under a hash of their own.
+    """
     current, automaton, before = None, SuffixAutomaton(), None
     for batch in batches:
         found = []
-        for anchor, doc, first, packed in zip(
-                batch["anchor"], batch["doc"], batch["first"], batch["words"], strict=True):
-            words = np.frombuffer(packed, np.uint64).tolist()
-            if anchor != current:
+        for anchor, doc, first, known, packed in zip(
+                *(batch[c] for c in ("anchor", "doc", "first", "known", "words")), strict=True):
+            new = anchor != current
+            if new:
                 current, automaton, before = anchor, SuffixAutomaton(), None
+            if packed is None:
+                if known or not new:
+                    found.append((doc, first, 1))
+                continue
+            words = np.frombuffer(packed, np.uint64).tolist()
             if before is not None:
                 automaton.add(before)
                 found.extend(_spans(doc, first, automaton.matches(words)))
@@ -232,15 +255,27 @@ def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _cut_stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The words of each wanted stretch, or its single windows where its anchor has too many."""
+    names = ["anchor", "id", "doc", "at", "first", "known", "words"]
     for batch in batches:
-        rows = []
+        rows, single = [], []
         for id, doc, text, wanted in zip(batch["id"], batch["doc"], batch["text"], batch["wanted"],
                                          strict=True):
             words = word_hashes(text)
-            rows.extend((w["anchor"], id, doc, w["at"], w["first"],
-                         words[w["first"]:w["first"] + w["windows"] + WINDOW - 1].tobytes())
-                        for w in wanted)
-        yield pd.DataFrame(rows, columns=["anchor", "id", "doc", "at", "first", "words"])
+            for w in wanted:
+                own = words[w["first"]:w["first"] + w["windows"] + WINDOW - 1]
+                if w["many"]:
+                    starts = np.arange(w["windows"])
+                    hashes = _hash_ranges(own, starts, starts + WINDOW).view(np.int64)
+                    single.append((hashes, np.full(len(starts), id), np.full(len(starts), doc),
+                                   starts + w["first"]))
+                else:
+                    rows.append((w["anchor"], id, doc, w["at"], w["first"], False, own.tobytes()))
+        yield pd.DataFrame(rows, columns=names)
+        if single:
+            hashes, ids, docs, first = map(np.concatenate, zip(*single, strict=True))
+            yield _set_apart(hashes, hashes, ids, docs, first, first, np.ones_like(first)).assign(
+                words=None)[names]
 
 
 def without_windows(text: str | None, first: np.ndarray, windows: np.ndarray,
@@ -287,13 +322,16 @@ def remove_repeats(docs: DataFrame, *, id: str = "doc_id", text: str = "text",
     marks = materialize(
         keyed.select("id", "doc", "text").mapInPandas(_find_stretches, STRETCH)
         .repartition("anchor").sortWithinPartitions("anchor", "content", "id", "doc", "at")
-        .mapInPandas(_judge_anchors, STRETCH.replace("content long, ", "")), "passage-marks")
-    wanted = marks.where("not known").groupBy("doc").agg(
-        F.collect_list(F.struct("anchor", "at", "first", "windows")).alias("wanted"))
+        .mapInPandas(_judge_anchors, MARK), "passage-marks")
+    common = marks.where("many").select("anchor", "many")
+    wanted = marks.where("not known").drop("many").join(F.broadcast(common), "anchor", "left").groupBy(
+        "doc").agg(F.collect_list(F.struct(
+            "anchor", "at", "first", "windows", F.coalesce("many", F.lit(False)).alias("many"))
+        ).alias("wanted"))
     partly = (
         keyed.select("id", "doc", "text").join(wanted, "doc")
         .mapInPandas(_cut_stretches, "anchor long, id long, doc long, at int, first int, "
-                                     "words binary")
+                                     "known boolean, words binary")
         .repartition("anchor").sortWithinPartitions("anchor", "id", "doc", "at")
         .mapInPandas(_compare, "doc long, first int, windows int")
     )

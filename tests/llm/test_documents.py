@@ -8,6 +8,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from orderpay.llm import bpe, common, exact_dedup, packing, passages, sharding, simhash
@@ -90,6 +91,40 @@ def test_repeated_passages_match_a_plain_search(docs, empty):
     assert passages.remove_repeats(empty).count() == 0
 
 
+def test_a_common_phrase_in_many_surroundings(spark):
+    rng = random.Random(9)
+    filler = lambda n: [f"v{rng.randrange(10**6)}" for _ in range(n)]
+    shared, rows = filler(16), []
+    for i in range(4_000):
+        before = [*filler(9), *shared[:8]] if i % 50 == 0 else filler(17)
+        after = [*shared[8:], *filler(9)] if i % 100 == 0 else filler(17)
+        rows.append((i, " ".join([*before, *"all rights are reserved by us".split(), *after]), "", 0))
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(3)
+    got = {(r.doc_id, r.n_words, r.n_removed, r.text)
+           for r in passages.remove_repeats(docs, keep_spacing=False).collect()}
+    expected = remove_windows(rows)
+    assert got == {(i, *v) for i, v in expected.items()}
+    assert sum(v[1] > 0 for v in expected.values()) == 39
+
+
+def test_a_common_anchor_is_judged_as_it_streams():
+    read = []
+
+    def batches():
+        for i in range(50):
+            read.append(i)
+            yield pd.DataFrame({"anchor": 7, "content": [2 * i, 2 * i + 1, 2 * i + 1], "id": 1,
+                                "doc": [3 * i, 3 * i + 1, 3 * i + 2], "at": 0, "first": 0,
+                                "windows": 1, "known": False})
+
+    judged = passages._judge_anchors(batches())
+    first = next(judged)
+    assert len(read) == 1
+    rows = pd.concat([first, *judged])
+    assert sorted(rows["doc"]) == list(range(150))
+    assert sorted(rows["doc"][rows["known"]]) == list(range(2, 150, 3))
+
+
 def test_matching_statistics():
     automaton = passages.SuffixAutomaton()
     automaton.add([1, 2, 3, 1, 2, 4])
