@@ -234,12 +234,15 @@ def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
     Rows without words are single windows under a hash of their own.
     """
-    current, automaton, before = None, SuffixAutomaton(), None
+    current, automaton, before, place = None, SuffixAutomaton(), None, None
     for batch in batches:
         found = []
-        for anchor, doc, first, known, packed in zip(
-                *(batch[c] for c in ("anchor", "doc", "first", "known", "words")), strict=True):
+        for anchor, doc, at, first, known, packed in zip(
+                *(batch[c] for c in ("anchor", "doc", "at", "first", "known", "words")), strict=True):
             new = anchor != current
+            if not new and place == (doc, at):
+                continue  # a copy of the row before, which is the same document
+            place = doc, at
             if new:
                 current, automaton, before = anchor, SuffixAutomaton(), None
             if packed is None:

@@ -99,7 +99,7 @@ def test_a_common_phrase_in_many_surroundings(spark):
         before = [*filler(9), *shared[:8]] if i % 50 == 0 else filler(17)
         after = [*shared[8:], *filler(9)] if i % 100 == 0 else filler(17)
         rows.append((i, " ".join([*before, *"all rights are reserved by us".split(), *after]), "", 0))
-    docs = spark.createDataFrame(rows, SCHEMA).repartition(3)
+    docs = spark.createDataFrame([*rows, *rows[:300]], SCHEMA).repartition(3)
     got = {(r.doc_id, r.n_words, r.n_removed, r.text)
            for r in passages.remove_repeats(docs, keep_spacing=False).collect()}
     expected = remove_windows(rows)
@@ -125,6 +125,15 @@ def test_a_common_anchor_is_judged_as_it_streams():
     assert sorted(rows["doc"][rows["known"]]) == list(range(2, 150, 3))
 
 
+def test_repeated_rows_keep_the_first_occurrence(spark):
+    words = [f"u{i}" for i in range(90)]
+    rows = [(1, " ".join(words[:60]), "", 0), (2, " ".join([*words[10:45], *words[60:]]), "", 0)]
+    docs = spark.createDataFrame([rows[0], rows[1], rows[0], rows[1]], SCHEMA).repartition(4)
+    got = [(r.doc_id, r.n_words, r.n_removed, r.text)
+           for r in passages.remove_repeats(docs, keep_spacing=False).collect()]
+    assert sorted(got) == sorted((i, *v) for i, v in remove_windows(rows).items() for _ in range(2))
+
+
 def test_matching_statistics():
     automaton = passages.SuffixAutomaton()
     automaton.add([1, 2, 3, 1, 2, 4])
