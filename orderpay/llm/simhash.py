@@ -19,8 +19,9 @@ from itertools import repeat
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, VariantType
 
 from orderpay.llm.common import materialize
 from orderpay.llm.components import connected_components
@@ -58,15 +59,19 @@ def majority_bits(hashes: np.ndarray) -> int:
     return sum(1 << int(8 * byte + k) for k, byte in np.argwhere(2 * counts > len(hashes)))
 
 
-def fingerprints(docs: DataFrame, *, id: str = "doc_id", text: str = "text",
-                 shingle: int = 3) -> DataFrame:
-    """``id`` and ``fingerprint`` (long) of each row; a text without words has fingerprint 0."""
+def _fingerprint(text: str, shingle: int) -> Column:
     @F.pandas_udf("long")
     def fingerprint(texts: pd.Series) -> pd.Series:
         found = [majority_bits(shingle_hashes(t, shingle)) for t in texts]
         return pd.Series(np.array(found, np.uint64).view(np.int64))
 
-    return docs.select(F.col(id).alias(id), fingerprint(F.col(text)).alias("fingerprint"))
+    return fingerprint(F.col(text)).alias("fingerprint")
+
+
+def fingerprints(docs: DataFrame, *, id: str = "doc_id", text: str = "text",
+                 shingle: int = 3) -> DataFrame:
+    """``id`` and ``fingerprint`` (long) of each row; a text without words has fingerprint 0."""
+    return docs.select(F.col(id).alias(id), _fingerprint(text, shingle))
 
 
 def _keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -157,6 +162,18 @@ def fingerprint_links(prints: DataFrame, *, distance: int = MAX_DISTANCE) -> Dat
     )
 
 
+def _with_first(prints: DataFrame, distance: int) -> DataFrame:
+    """Add ``_first``: the smallest ``_place`` of each row's component."""
+    smallest = prints.groupBy("fingerprint").agg(F.min("_place").alias("_least"))
+    groups = materialize(connected_components(fingerprint_links(prints, distance=distance)),
+                         "fingerprint-groups")
+    owned = smallest.join(groups, smallest["fingerprint"] == groups["node"], "left").select(
+        "fingerprint", "_least", F.coalesce("component", "fingerprint").alias("component"))
+    named = owned.groupBy("component").agg(F.min("_least").alias("_first"))
+    by_print = owned.select("fingerprint", "component").join(named, "component")
+    return prints.join(by_print.drop("component"), "fingerprint")
+
+
 def near_copies(docs: DataFrame, *, id: str = "doc_id", text: str = "text", shingle: int = 3,
                 distance: int = MAX_DISTANCE) -> DataFrame:
     """``id``, ``fingerprint`` (long) and ``component_id`` of each row.
@@ -166,26 +183,26 @@ def near_copies(docs: DataFrame, *, id: str = "doc_id", text: str = "text", shin
     smallest id (null only if all its ids are null).  Texts without words share
     fingerprint 0, which links like any other.  Rows that repeat stay repeated.
     """
-    prints = materialize(fingerprints(docs, id=id, text=text, shingle=shingle), "fingerprints")
-    smallest = prints.groupBy("fingerprint").agg(F.min(id).alias("_first"))
-    groups = materialize(connected_components(fingerprint_links(prints, distance=distance)),
-                         "fingerprint-groups")
-    owned = smallest.join(groups, smallest["fingerprint"] == groups["node"], "left").select(
-        "fingerprint", "_first", F.coalesce("component", "fingerprint").alias("component"))
-    named = owned.groupBy("component").agg(F.min("_first").alias("component_id"))
-    by_print = owned.select("fingerprint", "component").join(named, "component")
-    return prints.join(by_print, "fingerprint").select(id, "fingerprint", "component_id")
+    prints = materialize(docs.select(F.col(id).alias("_place"), _fingerprint(text, shingle)),
+                         "fingerprints")
+    return _with_first(prints, distance).select(
+        F.col("_place").alias(id), "fingerprint", F.col("_first").alias("component_id"))
 
 
 def drop_near_copies(docs: DataFrame, *, id: str = "doc_id", text: str = "text",
                      shingle: int = 3, distance: int = MAX_DISTANCE) -> DataFrame:
     """``docs`` with one document of each component, the one with the smallest id.
 
-    Every column is kept as it is.  Ids are expected to be unique: rows that
-    share the smallest id all stay.  A row with a null id stays only if it is
-    alone in its component.
+    Every column is kept as it is.  Ids may be null or repeat: null comes after
+    all others, and a hash of the row decides between equal ids.  Rows that are
+    the same in every column count as one document and stay or go together.
     """
-    named = near_copies(docs, id=id, text=text, shingle=shingle, distance=distance)
-    dropped = named.where(~F.col(id).eqNullSafe(F.col("component_id"))).select(
-        F.col(id).alias("_dropped"))
-    return docs.join(dropped, docs[id].eqNullSafe(dropped["_dropped"]), "left_anti")
+    row = F.xxhash64(*[docs[f.name] for f in docs.schema
+                       if not isinstance(f.dataType, (MapType, VariantType))])
+    place = F.struct(F.col(id).isNull().alias("missing"), F.col(id).alias("id"), row.alias("row"))
+    prints = materialize(docs.select(place.alias("_place"), _fingerprint(text, shingle)),
+                         "fingerprints")
+    dropped = _with_first(prints, distance).where("_place != _first").select(
+        F.col("_place.id").alias("_id"), F.col("_place.row").alias("_row"))
+    return docs.join(dropped, docs[id].eqNullSafe(dropped["_id"]) & (row == dropped["_row"]),
+                     "left_anti")

@@ -176,6 +176,17 @@ def test_near_copies_of_odd_rows(docs, empty):
     assert simhash.near_copies(empty).count() == 0
 
 
+def test_near_copies_with_null_and_repeated_ids(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(50)) for name in "abcde"]
+    rows = [(1, texts[0]), (None, texts[0].upper()), (None, texts[1]), (None, texts[2]),
+            (None, texts[2].upper()), (7, texts[3]), (7, texts[0] + " "), (7, texts[4]),
+            (7, texts[4].upper())]
+    docs = spark.createDataFrame([(i, t, "", 0) for i, t in rows], SCHEMA)
+    kept = [(r.doc_id, r.text.lower()) for r in simhash.drop_near_copies(docs).collect()]
+    assert Counter(kept) == Counter(
+        [(1, texts[0]), (None, texts[1]), (None, texts[2]), (7, texts[3]), (7, texts[4])])
+
+
 def test_fingerprint_is_the_majority_of_bits():
     hashes = simhash.shingle_hashes("A b c d e f " * 700, 3)
     bits = [sum(int(h) >> k & 1 for h in hashes) * 2 > len(hashes) for k in range(64)]
