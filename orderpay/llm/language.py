@@ -2,7 +2,7 @@
 
 A text is the average of the embeddings of its hashed letter sequences.
 Embeddings and softmax are learned together by stochastic gradient descent in
-numpy, on a bounded sample.  Since both are linear, each hash bucket finally
+numpy, on a bounded sample of each language.  Since both are linear, each hash bucket finally
 has one score per language, and a whole text costs one look-up per letter.
 
 Scores are calibrated on sampled texts that were not learned from, and a text whose
@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SAMPLE_ROWS = 4_000
+LANGUAGE_ROWS = 1_000
 BUCKETS = 1 << 14
 SIZE = 16
 EPOCHS, BATCH = 5, 64
@@ -68,13 +68,13 @@ def _dense(features: list[tuple[np.ndarray, np.ndarray]], rows: np.ndarray) -> n
 
 def fit(features: list[tuple[np.ndarray, np.ndarray]], targets: np.ndarray,
         languages: tuple[str, ...], *, seed: int = 7) -> LanguageModel:
-    """Learn from texts given as (buckets, shares); every fifth one only calibrates."""
+    """Learn from texts given as (buckets, shares); every fifth of a language only calibrates."""
     rng = np.random.default_rng(seed)
     weights = [rng.normal(0, 0.1, (BUCKETS, SIZE)).astype(np.float32),
                rng.normal(0, 0.1, (SIZE, len(languages))).astype(np.float32),
                np.zeros(len(languages), np.float32)]
     squares = [np.full_like(w, 1e-8) for w in weights]
-    held = np.arange(len(targets)) % 5 == 4
+    held = pd.Series(targets).groupby(targets).cumcount().to_numpy() % 5 == 4
     learned = np.flatnonzero(~held)
     for epoch in range(EPOCHS):
         for batch in np.array_split(rng.permutation(learned), -(-len(learned) // BATCH)):
@@ -108,14 +108,15 @@ def fit(features: list[tuple[np.ndarray, np.ndarray]], targets: np.ndarray,
 
 
 def train(docs: DataFrame, *, id: str = "doc_id", text: str = "text", lang: str = "lang",
-          sample_rows: int = SAMPLE_ROWS) -> LanguageModel | None:
-    """Learn the values of ``lang`` from about ``sample_rows`` whole texts of ``docs``.
+          language_rows: int = LANGUAGE_ROWS) -> LanguageModel | None:
+    """Learn every value of ``lang`` from about ``language_rows`` whole texts of each.
 
+    A language with fewer texts is learned from all of them, however rare it is.
     Rows without a language or text are left out.  None if none is left.
     """
     usable = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(id, text, lang)
-    rows = docs.select(lang).where(F.col(lang).isNotNull()).count()
-    bound = max(1, round(1e6 * min(1.0, sample_rows / max(rows, 1))))
+    sizes = usable.groupBy(F.col(lang).alias("_lang")).agg(F.count(F.lit(1)).alias("_size"))
+    drawn = F.pmod(F.xxhash64(F.lit("sample"), F.col(id), F.col(text)), F.lit(10**12)) / 10**12
 
     @F.pandas_udf("buckets array<int>, shares array<float>")
     def features(texts: pd.Series) -> pd.DataFrame:
@@ -126,7 +127,8 @@ def train(docs: DataFrame, *, id: str = "doc_id", text: str = "text", lang: str
                                                                                strict=True)]})
 
     sample = (
-        usable.where(F.pmod(F.xxhash64(F.lit("sample"), F.col(id)), F.lit(1_000_000)) < bound)
+        usable.join(F.broadcast(sizes), F.col(lang) == F.col("_lang"))
+        .where(drawn * F.col("_size") < language_rows)
         .select(F.col(id).alias("id"), F.col(lang).alias("lang"), features(text).alias("f"))
         .select("id", "lang", "f.*").toPandas().sort_values("id", kind="stable")
     )

@@ -43,6 +43,19 @@ def test_language_of_held_out_texts(spark):
     assert language.train(docs.where("false")) is None
 
 
+def test_a_rare_language_is_learned(spark):
+    rng = random.Random(7)
+    words = {"en": "the house is on that hill with this".split(),
+             "fi": "talo on tuolla mäellä ja se näyttää kauniilta".split()}
+    rows = [(i, " ".join(rng.choices(words[lang], k=12)), lang) for i in range(60_000)
+            for lang in ["en" if i % 6_000 else "fi"]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.train(docs)
+    assert model.languages == ("en", "fi")
+    rare = language.with_language(docs.where("lang = 'fi'"), model).collect()
+    assert [r.language.lang for r in rare] == ["fi"] * 10
+
+
 @pytest.fixture(scope="module")
 def vectors(spark):
     rng = np.random.default_rng(8)
