@@ -7,23 +7,30 @@ digests instead of the content.
 
 from __future__ import annotations
 
+import zlib
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderpay.llm import (
     bpe,
     exact_dedup,
+    filter_audit,
     html_text,
     language,
     neighbours,
     packing,
     passages,
+    periodic,
     quality,
     sharding,
     simhash,
+    token_files,
 )
 from orderpay.llm.common import number_rows
 from orderpay.sources.tables import read_table, table_path
+from orderpay.storage import scratch_path
 
 QUERY_STEP = 100
 REGIONS, RACKS, SHARDS = 3, 2, 4
@@ -117,3 +124,45 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every piece of every document in training sequences of 2048 tokens."""
     return packing.pack_documents(_table(spark, folder, "documents"))
+
+
+def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every document's token ids to sorted ORC files; their places and checksums, read back."""
+    path = scratch_path(spark, "token-files")
+    token_files.write_tokens(_table(spark, folder, "documents"), path)
+    checksum = F.pandas_udf(_ids_crc32, "long")
+    return token_files.read_tokens(spark, path).select(
+        "doc_id", "start", F.size("token_ids").cast("long").alias("n_tokens"),
+        checksum("token_ids").alias("ids_crc32"))
+
+
+def _ids_crc32(token_ids: pd.Series) -> pd.Series:
+    return token_ids.map(lambda ids: zlib.crc32(ids.astype("<u4").tobytes()))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, its most repetitive run, and digests of the rest.
+
+    The run repeated most often (length by period) is described by ``start``, ``length``,
+    ``period`` and ``exponent_milli``; of equal ones the first counts.  ``docs`` has
+    ``doc_id`` and ``text``.
+    """
+    found = periodic.with_runs(docs.select("doc_id", "text"))
+    most = F.array_max(F.transform("runs", lambda r: F.struct(
+        (r["length"] / r["period"]).alias("exponent"), (-r["start"]).alias("start"),
+        (-r["period"]).alias("period"), r["length"].alias("length"))))
+    lines = F.transform("runs", lambda r: F.concat(
+        F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("_most", most).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("_most.start")).alias("start"), F.col("_most.length").alias("length"),
+        (-F.col("_most.period")).alias("period"),
+        F.expr("_most.length * 1000 div -_most.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each source, in every order and at every step."""
+    return filter_audit.audit_filters(_table(spark, folder, "documents"),
+                                      _table(spark, folder, "labels"))
