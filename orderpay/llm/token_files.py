@@ -11,6 +11,7 @@ file: its documents, its tokens and the tokens before it.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Callable, Iterator
 from functools import cache
 
@@ -24,7 +25,13 @@ from tokenizers import Tokenizer
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END = 1
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 800_000
+MARKS = tuple(".,;:!?")
+LATIN_END = "\u0250"
+# The model knows bytes by signs: a visible Latin-1 character by itself, and the
+# others, in order, by the characters from 256 on.
+HIDDEN_BYTES = {byte: 256 + n for n, byte in enumerate(
+    [*range(0x21), *range(0x7f, 0xa1), 0xad])}
 ORC_OPTIONS = {
     "orc.bloom.filter.columns": "id",
     "orc.bloom.filter.fpp": "0.01",
@@ -33,30 +40,49 @@ ORC_OPTIONS = {
 }
 
 
-@cache
-def _tokenizer(path: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-    return tokenizer
-
-
 class _Words(dict):
-    """The ids of each word, encoded when it first comes up."""
+    """The ids of each word, encoded when it first comes up.
+
+    Most words are Latin letters, which need only lower case before the model;
+    a letter and a mark after it never share a token.
+    """
 
     def __init__(self, path: str) -> None:
         super().__init__()
-        self._encode = _tokenizer(path).encode
+        self._tokenizer = Tokenizer.from_file(path)
+        self._tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self._model = self._tokenizer.model
 
     def __missing__(self, word: str) -> bytes:
-        ids = self[word] = np.array(
-            self._encode(word, add_special_tokens=False).ids, np.int32).tobytes()
+        lower = word.lower()
+        if lower.isalpha() and max(word) < LATIN_END:
+            if lower != word:
+                ids = self[lower]
+            else:
+                signs = word.encode().decode("latin-1").translate(HIDDEN_BYTES)
+                ids = self._pack([token.id for token in self._model.tokenize(signs)])
+        elif word[-1:] in MARKS and word[-2:-1].isascii() and word[-2:-1].isalnum():
+            ids = self[word[:-1]] + self[word[-1]]
+        else:
+            ids = self._pack(self._tokenizer.encode(word, add_special_tokens=False).ids)
+        self[word] = ids
         return ids
 
+    @staticmethod
+    def _pack(ids: list[int]) -> bytes:
+        return array("i", ids).tobytes()
+
+
+@cache
+def _words(path: str) -> _Words:
+    """One table for all tasks of a Python worker."""
+    return _Words(path)
+
 
 def _encode(path: str, end: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """White space separates words and has no ids, so a text's ids are those of its words."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file, place, words = TaskContext.get().partitionId(), 0, _Words(path)
+        file, place, words = TaskContext.get().partitionId(), 0, _words(path)
         last = np.array([end], np.int32).tobytes()
         for batch in batches:
             packed = []
@@ -83,8 +109,8 @@ def write_tokens(docs: DataFrame, path: str, *, id: str = "doc_id", text: str =
 
     Each document ends with the id ``end``, so null and empty texts have just that.
     Ids may be null (first of all) or repeat; rows with the same id come in the order of a hash of
-    their text.  ``tokenizer_file`` defaults to the word tokenizer in the folder that
-    TOKENIZER_DIR names.  Other columns are left out.
+    their text.  ``tokenizer_file`` is of a tokenizer that ignores case and white space, by
+    default the word tokenizer in the folder that TOKENIZER_DIR names.  Other columns are left out.
     """
     file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     schema = StructType([StructField("id", docs.schema[id].dataType),
