@@ -47,7 +47,7 @@ from orderpay.schemas import LINES_SCHEMA, ORDERS_SCHEMA, PAYMENTS_SCHEMA
 from orderpay.settings import ReportSettings
 from orderpay.sources.orders_csv import accepted_orders, order_file_status, rejects_by_day
 from orderpay.sources.payments_json import payment_file_stats, payment_records
-from orderpay.sources.lines import spread_lines
+from orderpay.sources.lines import spread_small_table
 from orderpay.sources.sinks import write_parquet
 from orderpay.sources.tables import read_table, table_path
 from orderpay.storage import scratch_path
@@ -67,7 +67,7 @@ def _payments(spark: SparkSession, folder: str, provenance: bool = False) -> Dat
 
 
 def _lines(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spread_lines(read_table(spark, table_path(folder, name), schema=LINES_SCHEMA))
+    return spread_small_table(read_table(spark, table_path(folder, name), schema=LINES_SCHEMA))
 
 
 def _report_tables(spark: SparkSession, folder: str, *, approved: bool = False,

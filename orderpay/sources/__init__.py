@@ -1,6 +1,6 @@
 """Readers for delivered files and landed tables, and the Parquet sink."""
 
-from orderpay.sources.lines import read_lines, spread_lines
+from orderpay.sources.lines import read_lines, spread_lines, spread_small_table
 from orderpay.sources.orders_csv import (
     accepted_orders,
     malformed_order_lines,
@@ -36,5 +36,6 @@ __all__ = [
     "rejected_files",
     "rejects_by_day",
     "spread_lines",
+    "spread_small_table",
     "write_parquet",
 ]
