@@ -57,10 +57,23 @@ def test_repeated_rows_leave_one(spark):
     assert Counter(r.text for r in exact_dedup.drop_copies(same).collect()) == {"t": 1, "u": 1}
 
 
-def test_a_full_filter_changes_nothing(docs, monkeypatch):
-    expected = sorted(exact_dedup.copy_groups(docs).collect())
-    monkeypatch.setattr(exact_dedup, "MAX_FILTER_WORDS", 1)
-    assert sorted(exact_dedup.copy_groups(docs).collect()) == expected
+def test_filters_do_not_fill_up(spark, monkeypatch):
+    # Many times the rows of one slice: some texts have copies, the others hardly ever look like it.
+    monkeypatch.setattr(exact_dedup, "SLICE_ROWS", 1_000)
+    docs = spark.range(8_000).selectExpr("id AS doc_id", "if(id % 10 = 0, 'same', 'text ' || id) AS text")
+    tested, total = exact_dedup._tested(docs, "doc_id", "text")
+    suspects = {r.id for r in tested.where("maybe").collect()}
+    assert total == 8_000 and suspects >= set(range(0, 8_000, 10))
+    assert len(suspects) - 800 < 0.1 * 7_200
+    got = exact_dedup.copy_groups(docs).groupBy("group_size", "kept").count().collect()
+    assert sorted(map(tuple, got)) == [(1, True, 7_200), (800, False, 799), (800, True, 1)]
+
+
+def test_rows_with_maps_are_deduplicated(spark):
+    docs = spark.sql("SELECT 1L AS doc_id, 't' AS text, named_struct('m', map('a', id)) AS size, id AS digest "
+                     "FROM range(4)")
+    left = exact_dedup.drop_copies(docs)
+    assert left.columns == docs.columns and left.count() == 1
 
 
 def remove_windows(rows):
