@@ -10,13 +10,16 @@ parent does.  Bare text, paragraphs and headings inside these bounds stay
 however short they are.
 
 Elements that are never part of an article, by their tag or by a whole name in
-their class, id or role, are taken out before anything is counted.
+their class, id or role, are taken out before anything is counted.  Where such a
+name is only a part of a longer one, as in "comment-list" or "with-sidebar", the
+element goes too, unless the page's main text is in it.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from math import e, log
@@ -26,8 +29,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<![^>]*>|<\?[^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>",
+    # A quote opens a value right after "=" only; elsewhere it is a character like any other.
+    r"<!--.*?(?:-->|\Z)|<![^>]*>|<\?[^>]*>"
+    r"|<(/?)([a-zA-Z][^\s/>]*)((?>=\s*\"[^\"]*\"|=\s*'[^']*'|[^<>])*+)>",
     re.DOTALL)
+_PARTS = re.compile(r"[a-z]+")
 _ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?")
 _NOT_SHOWN = re.compile(r"(?:^|;)\s*display\s*:\s*none\b", re.IGNORECASE)
 
@@ -45,6 +51,8 @@ BLOCKS = frozenset(
 ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"),
         "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 SHIELDS = frozenset("article body div dl main ol section table td th ul".split())
+FRAMES = SHIELDS.union(ENDS, *ENDS.values())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 GROUPS = frozenset(
     "article blockquote center details div dl fieldset figure ol section table ul".split())
 BOILERPLATE_NAMES = frozenset(
@@ -53,6 +61,7 @@ BOILERPLATE_NAMES = frozenset(
     "navbar navigation newsletter notice notices pager pagination popup promo promoted promotion "
     "related reply replies respond search share sharing sidebar signup social sponsor sponsored "
     "subscribe toolbar widget".split())
+MAIN_TEXT_SHARE = 0.1  # of the densest element's sum, from which text elsewhere is the main text
 
 
 @dataclass
@@ -62,6 +71,7 @@ class Element:
     tag: str
     parent: Element | None = None
     dropped: bool = False
+    doubtful: bool = False
     parts: list[Element | str] = field(default_factory=list)
     chars: int = 0
     tags: int = 0
@@ -76,67 +86,92 @@ class Element:
         return (p for p in self.parts if isinstance(p, Element))
 
 
-def _is_boilerplate(tag: str, attributes: str, parent: Element) -> bool:
+def _boilerplate(tag: str, attributes: str, parent: Element) -> tuple[bool, bool]:
+    """Whether an element is boilerplate for certain, and whether its names hint at it."""
     if tag in NO_CONTENT or tag in RAW_TEXT:
-        return True
+        return True, False
     if tag == "header" and parent.tag not in ("article", "section", "main"):
-        return True
+        return True, False
     if not attributes or tag in ("html", "body", "article", "main"):
-        return False
+        return False, False
     # Of attributes that repeat, the first counts.
     given = {name.lower(): value.strip("\"'") for name, value in
              reversed(_ATTRIBUTE.findall(attributes))}
-    names = " ".join(given.get(a, "") for a in ("class", "id", "role")).lower().split()
-    return (not BOILERPLATE_NAMES.isdisjoint(names)
+    names = " ".join(given.get(a, "") for a in ("class", "id", "role")).lower()
+    return (not BOILERPLATE_NAMES.isdisjoint(names.split())
             or given.get("hidden", "until-found").lower() != "until-found"
-            or bool(_NOT_SHOWN.search(given.get("style", ""))))
+            or bool(_NOT_SHOWN.search(given.get("style", ""))),
+            not BOILERPLATE_NAMES.isdisjoint(_PARTS.findall(names)))
+
+
+class _Page:
+    """The open elements of a page that is being read, innermost in ``now``."""
+
+    def __init__(self) -> None:
+        self.now = self.root = Element("html")
+        self.open = Counter()
+        # Per open element, the innermost block and the innermost frame around it or itself.
+        self.blocks, self.frames = [self.root], [self.root]
+
+    def push(self, element: Element) -> None:
+        self.now = element
+        self.open[element.tag] += 1
+        self.blocks.append(element if element.tag in BLOCKS else self.blocks[-1])
+        self.frames.append(element if element.tag in FRAMES else self.frames[-1])
+
+    def close(self, element: Element) -> None:
+        """Close ``element``, which is open and not the root, and all within it."""
+        while self.now is not element.parent:
+            self.open[self.now.tag] -= 1
+            self.now = self.now.parent
+            self.blocks.pop()
+            self.frames.pop()
+
+    def make_room(self, tag: str) -> None:
+        """Close what a new element of this kind ends."""
+        if (tag in BLOCKS or tag in ENDS) and self.blocks[-1].tag == "p":
+            self.close(self.blocks[-1])
+        ends = ENDS.get(tag, ())
+        if self.frames[-1].tag in ends and self.frames[-1].parent:
+            self.close(self.frames[-1])
+            if tag == "tr" and self.frames[-1].tag == "tr":  # the cell was in a row
+                self.close(self.frames[-1])
 
 
 def parse(page: str) -> Element:
     """The page's elements under one root; unclosed and stray tags are tolerated."""
-    root = now = Element("html")
-    at = 0
+    state, at = _Page(), 0
     while True:
+        now = state.now
         mark = _MARKUP.search(page, at)
         text = page[at:mark.start() if mark else len(page)]
         if text and not now.dropped:
             now.parts.append(html.unescape(text))
         if not mark:
-            return root
+            return state.root
         at = mark.end()
         if not mark[2]:
             continue
         tag = mark[2].lower()
         if mark[1]:
-            above = now
-            while above and above.tag != tag:
-                above = above.parent
-            if above and above.parent:
-                now = above.parent
+            if state.open[tag]:
+                while state.now.tag != tag:
+                    state.close(state.now)
+                state.close(state.now)
             continue
         if tag == "html":
             continue
-        if tag in BLOCKS or tag in ENDS:
-            # A paragraph ends where another block begins.
-            above = now
-            while above.parent and above.tag not in BLOCKS:
-                above = above.parent
-            if above.tag == "p":
-                now = above.parent
-            above = now
-            while above.parent and above.tag not in ENDS.get(tag, ()) and above.tag not in SHIELDS - {
-                    *ENDS.get(tag, ())}:
-                above = above.parent
-            if above.parent and above.tag in ENDS.get(tag, ()):
-                now = above.parent
-        element = Element(tag, now, now.dropped or _is_boilerplate(tag, mark[3], now))
+        state.make_room(tag)
+        now = state.now
+        certain, doubtful = _boilerplate(tag, mark[3], now)
+        element = Element(tag, now, now.dropped or certain, doubtful)
         if not element.dropped:
             now.parts.append(element)
         if tag in RAW_TEXT:
             end = re.compile(f"</{tag}[^>]*>", re.IGNORECASE).search(page, at)
             at = end.end() if end else len(page)
         elif tag not in EMPTY:
-            now = element
+            state.push(element)
 
 
 def _measure(root: Element) -> list[Element]:
@@ -147,6 +182,7 @@ def _measure(root: Element) -> list[Element]:
     for element in reversed(order):
         own = sum(len("".join(p.split())) for p in element.parts if isinstance(p, str))
         below = list(element.children())
+        element.lines = element.link_lines = 0
         element.chars = own + sum(c.chars for c in below)
         element.tags = len(below) + sum(c.tags for c in below)
         element.link_chars = (element.chars if element.tag == "a"
@@ -163,6 +199,7 @@ def _measure(root: Element) -> list[Element]:
     linked = root.link_chars / max(root.chars, 1)
     for element in reversed(order):
         chars, links, tags = element.chars, element.link_chars, max(element.tags, 1)
+        element.density = 0.0
         if chars:
             # Links weigh by their share here and in the page; without any, nothing is scaled.
             base = log(chars / max(chars - links, 1) * links + linked * chars + e)
@@ -172,9 +209,36 @@ def _measure(root: Element) -> list[Element]:
     return order
 
 
+def _without_doubtful(root: Element, order: list[Element]) -> list[Element]:
+    """The elements left once doubtful ones are gone, but for those around the main text."""
+    if not any(x.doubtful for x in order):
+        return order
+    best = max(order, key=lambda x: x.density_sum)
+    path, above = set(), best
+    while above:
+        path.add(id(above))
+        above = above.parent
+    # How many doubtful elements around the densest text an element is in, and for each
+    # such depth the densest text outside of all further ones.
+    depth, densest = {id(None): 0}, Counter()
+    for element in order:
+        around = depth.get(id(element.parent))
+        if around is not None and (id(element) in path or not element.doubtful):
+            depth[id(element)] = around = around + element.doubtful
+            densest[around] = max(densest[around], sum(
+                c.density for c in element.children() if not c.doubtful))
+    kept = min((d for d, text in densest.items() if text >= MAIN_TEXT_SHARE * best.density_sum),
+               default=depth[id(best)])
+    for element in order:
+        element.doubtful &= id(element) not in path or depth[id(element)] > kept
+    for element in order:
+        element.parts = [p for p in element.parts if isinstance(p, str) or not p.doubtful]
+    return _measure(root)
+
+
 def content_root(root: Element) -> Element:
     """The element that bounds the main text; what does not belong to it is marked dropped."""
-    order = _measure(root)
+    order = _without_doubtful(root, _measure(root))
     best = max(order, key=lambda x: x.density_sum)
     if not best.density_sum:
         return root  # no element below the body has text
@@ -194,8 +258,11 @@ def content_root(root: Element) -> Element:
         element = left.pop()
         # Without a tag that names the article, thin groups beside it are not known to be its own.
         beside = not named and element is not best and id(element) in path
+        before = None
         for part in element.children():
-            if id(part) not in path and part.density < threshold and (
+            # What follows a heading of the article belongs to it, like a list of sources.
+            headed, before = not beside and before in HEADINGS, part.tag
+            if not headed and id(part) not in path and part.density < threshold and (
                     part.tag in GROUPS or part.tag == "td" and id(element) in path - {id(best)}):
                 part.dropped = beside or 3 * part.link_lines >= max(part.lines, 1)
             if not part.dropped:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import time
 
 import numpy as np
 import pytest
@@ -135,6 +136,32 @@ def test_bare_text_and_short_paragraphs_beside_the_densest_part_stay():
         "Bare words in bold", PROSE.strip(), PROSE.strip(), "The end."]
 
 
+@pytest.mark.parametrize("name", ["comments-section", "cookie-notice", "site-footer", "comment-list"])
+def test_parts_of_longer_names_count_where_the_main_text_is_elsewhere(name):
+    note = f'<div class="{name}"><p>Not this, however long. {PROSE}</p><p>Nor this.</p></div>'
+    paragraphs = f"<p>{PROSE}</p><p>{PROSE}</p>"
+    for page in (f"<article>{paragraphs}{note}</article>", f"<body>{note}<div>{paragraphs}</div></body>",
+                 f'<div class="page-with-comments"><div>{paragraphs}</div>{note * 3}</div>'):
+        assert html_text.main_text(page).split("\n") == [PROSE.strip()] * 2
+
+
+def test_stray_quotes_are_part_of_their_tag():
+    page = f"""<article><p title=don't>{PROSE}<p><img alt="5" wide">It's <b x='>'>"fine"</b></article>"""
+    assert html_text.main_text(page).split("\n") == [PROSE.strip(), 'It\'s "fine"']
+
+
+def test_linked_sources_under_a_heading_stay():
+    page = f"<article><p>{PROSE}</p><p>{PROSE}</p><h2>Sources</h2>{LINKS}</article>"
+    assert html_text.main_text(page).split("\n")[2:] == ["Sources", "First", "Second"]
+
+
+def test_many_unclosed_and_stray_tags_take_no_square_time():
+    start = time.perf_counter()
+    page = "<b>" * 40_000 + "</i><p>x</p>" * 40_000
+    assert html_text.main_text(page) == "\n".join("x" * 40_000)
+    assert time.perf_counter() - start < 20
+
+
 def test_page_text(spark):
     for page, text in PAGES.items():
         assert html_text.main_text(page) == text
