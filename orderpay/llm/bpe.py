@@ -39,6 +39,7 @@ _PLAIN = tuple(s + " " for s in SPACES if s.isascii())
 _OTHER = tuple(s + " " for s in SPACES if not s.isascii())
 
 BLOCK_WORDS, BLOCK_DISTINCT = 1_500_000, 200_000
+SHARD_WORDS = 200_000
 SEPARATOR = b"\xff"  # no UTF-8 text contains this byte
 
 
@@ -212,6 +213,17 @@ def _reassemble(shards: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.D
     return reassemble
 
 
+def word_shards(docs: DataFrame, text: str) -> int:
+    """How many word shards it takes for each to have about ``SHARD_WORDS`` distinct words.
+
+    There is one for each shuffle partition at least.
+    """
+    words = docs.select(F.explode(F.split(F.col(text).cast("string"), " ")).alias("word"))
+    distinct = words.agg(F.approx_count_distinct("word")).first()[0]
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, -(-distinct // SHARD_WORDS))
+
+
 def encode(docs: DataFrame, *, id: str = "doc_id", text: str = "text",
            tokenizer_dir: str | None = None) -> DataFrame:
     """``id`` and ``token_ids`` (binary) of each row, without special tokens.
@@ -219,14 +231,13 @@ def encode(docs: DataFrame, *, id: str = "doc_id", text: str = "text",
     A null text counts as empty and has no ids.  Ids may be null or repeat;
     each input row gives one output row.  Other columns are left out.
 
-    ``docs`` is read twice, once for the words and once for the documents, and
-    must give its rows in the same order, as a table does.  A block is named by
+    ``docs`` is read three times, to count distinct words, for the words and for the
+    documents, and must give its rows in the same order, as a table does.  A block is named by
     its words, so a different order fails the job and never mixes texts up.
     """
-    spark = docs.sparkSession
     path = ranks_path(tokenizer_dir)
     kind = docs.schema[id].dataType
-    shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shards = word_shards(docs, text)
     schema = StructType.fromDDL("block long, shard int, ids array<long>, counts array<int>, "
                                 "body binary")
     schema.fields[2] = StructField("ids", ArrayType(kind))
@@ -234,7 +245,7 @@ def encode(docs: DataFrame, *, id: str = "doc_id", text: str = "text",
         _split_blocks(shards), schema)
     encoded = (
         blocks.where("shard >= 0").select("block", "shard", "body")
-        .repartition("shard").sortWithinPartitions("shard")
+        .repartition(shards, "shard").sortWithinPartitions("shard")
         .mapInPandas(_encode_words(path), "block long, shard int, body binary")
     )
     result = StructType([StructField("id", kind), *StructType.fromDDL("token_ids binary")])

@@ -11,7 +11,6 @@ best language is not likely enough is marked as rejected.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,12 +18,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-LANGUAGE_ROWS = 1_000
+LANGUAGE_ROWS, SAMPLE_ROWS = 1_000, 20_000
 BUCKETS = 1 << 14
 SIZE = 16
 EPOCHS, BATCH = 5, 64
 WANTED_PRECISION = 0.99
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def subword_counts(text: str) -> np.ndarray:
@@ -108,14 +106,16 @@ def fit(features: list[tuple[np.ndarray, np.ndarray]], targets: np.ndarray,
 
 
 def train(docs: DataFrame, *, id: str = "doc_id", text: str = "text", lang: str = "lang",
-          language_rows: int = LANGUAGE_ROWS) -> LanguageModel | None:
+          language_rows: int = LANGUAGE_ROWS, sample_rows: int = SAMPLE_ROWS) -> LanguageModel | None:
     """Learn every value of ``lang`` from about ``language_rows`` whole texts of each.
 
     A language with fewer texts is learned from all of them, however rare it is.
+    All languages together have about ``sample_rows`` texts at most, in equal parts.
     Rows without a language or text are left out.  None if none is left.
     """
     usable = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(id, text, lang)
     sizes = usable.groupBy(F.col(lang).alias("_lang")).agg(F.count(F.lit(1)).alias("_size"))
+    rows = min(language_rows, sample_rows / max(1, sizes.count()))
     drawn = F.pmod(F.xxhash64(F.lit("sample"), F.col(id), F.col(text)), F.lit(10**12)) / 10**12
 
     @F.pandas_udf("buckets array<int>, shares array<float>")
@@ -127,8 +127,8 @@ def train(docs: DataFrame, *, id: str = "doc_id", text: str = "text", lang: str
                                                                                strict=True)]})
 
     sample = (
-        usable.join(F.broadcast(sizes), F.col(lang) == F.col("_lang"))
-        .where(drawn * F.col("_size") < language_rows)
+        usable.join(sizes, F.col(lang) == F.col("_lang"))
+        .where(drawn * F.col("_size") < rows)
         .select(F.col(id).alias("id"), F.col(lang).alias("lang"), features(text).alias("f"))
         .select("id", "lang", "f.*").toPandas().sort_values("id", kind="stable")
     )
@@ -144,13 +144,15 @@ def with_language(docs: DataFrame, model: LanguageModel | None, *, text: str = "
     """Add the struct column ``name``: ``lang``, ``score`` (0 to 1) and ``accepted``.
 
     ``lang`` is the likeliest learned language.  It is ``und``, with score 0,
-    for a null text, for one without a letter, and where nothing was learned.
+    for a null text, for one without a letter, and where nothing was learned.  Of
+    equally likely languages the first in the order of their names counts.  A column
+    called ``name`` is replaced.
     """
     @F.pandas_udf("lang string, score double, accepted boolean")
     def identify(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for t in texts:
-            if model is None or t is None or not _LETTER.search(t):
+            if model is None or t is None or not any(map(str.isalpha, t)):
                 rows.append(("und", 0.0, False))
                 continue
             likely = model.probabilities(subword_counts(t))

@@ -65,7 +65,7 @@ def _choices(tree: Node) -> tuple[Column, Column, int]:
         F.array(*[F.struct(F.lit(f"{path}/{c.name}").alias("path"),
                            F.lit(float(c.weight)).alias("weight"),
                            F.lit(number[f"{path}/{c.name}"]).alias("node"))
-                  for c in node.children])
+                  for c in node.children if c.weight > 0])
         .cast("array<struct<path:string,weight:double,node:int>>")
         for path, node in nodes])
     shards = F.array(*[F.lit(node.shard).cast("int") for _, node in nodes])
@@ -76,9 +76,11 @@ def with_shard(docs: DataFrame, tree: Node, *, key: str = "doc_id",
                name: str = "shard") -> DataFrame:
     """Add the int column ``name``: the shard of each row, decided by its key and the tree.
 
-    Equal keys share a shard; null keys count as one key.  A column of that
-    name is replaced.
+    Equal keys share a shard; null keys count as one key.  A shard of weight 0
+    takes no rows.  A column of that name is replaced.
     """
+    if not tree.weight > 0:
+        raise ValueError("no shard of the tree has a weight above 0")
     text = F.coalesce(F.col(key).cast("string"), F.lit(""))
     children, shards, levels = _choices(tree)
 

@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from orderpay.llm import bpe, common, exact_dedup, packing, passages, sharding, simhash
 
@@ -286,3 +287,27 @@ def test_numbers_are_gapless_within_groups(spark):
     for g in range(3):
         own = sorted(r.n for r in numbered if r.g == g)
         assert own == list(range(len(own)))
+
+
+def test_more_distinct_words_give_more_word_shards(spark, monkeypatch):
+    monkeypatch.setattr(bpe, "SHARD_WORDS", 100)
+    few, many = (spark.range(n).selectExpr("'the ' || id || ' of' AS text") for n in (1_000, 10_000))
+    assert 8 <= bpe.word_shards(few, "text") < 13 < 90 < bpe.word_shards(many, "text") < 110
+
+
+def test_weights_move_rows_only_between_changed_and_unchanged_subtrees(spark):
+    def tree(*weights):
+        return sharding.Node("root", tuple(
+            sharding.Node(f"region{i}", (sharding.Node("shard", shard=i, own_weight=w),))
+            for i, w in enumerate(weights)))
+
+    keys = spark.range(20_000).select(F.col("id").alias("doc_id"))
+    before, after, none = (
+        {r.doc_id: r.shard for r in sharding.with_shard(keys, tree(*w)).collect()}
+        for w in ((1, 2, 1), (1, 4, 1), (1, 0, 1)))
+    shares = Counter(before.values())
+    assert all(abs(shares[s] / 20_000 - w / 4) < 0.02 for s, w in enumerate((1, 2, 1)))
+    assert all(after[k] == 1 for k in before if before[k] != after[k])
+    assert 1 not in none.values() and all(none[k] == s for k, s in before.items() if s != 1)
+    with pytest.raises(ValueError, match="weight"):
+        sharding.with_shard(keys, tree(0, 0))

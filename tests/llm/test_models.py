@@ -168,3 +168,20 @@ def test_page_text(spark):
     rows = spark.createDataFrame([(None, "kept"), *((p, "kept") for p in PAGES)], "html string, text string")
     got = html_text.extract_text(rows).collect()
     assert sorted(r.text for r in got) == sorted(["", *PAGES.values()])
+
+
+def test_only_letters_make_a_language(spark):
+    texts = ["½", "²", "Ⅷ", "5 !", "", None, "5 é"]
+    model = language.train(spark.createDataFrame(
+        [(i, "the house and the river " * (i + 1), "en") for i in range(5)], "doc_id long, text string, lang string"))
+    docs = spark.createDataFrame([(t, "x") for t in texts], "text string, language string")
+    got = language.with_language(docs, model).collect()
+    assert [r.language.lang for r in got] == ["und"] * 6 + ["en"]
+
+
+def test_the_sample_of_all_languages_is_bounded(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(language, "fit", lambda features, *_: seen.append(len(features)))
+    docs = spark.range(6_000).selectExpr("id AS doc_id", "'text ' || id AS text", "'l' || id % 30 AS lang")
+    language.train(docs, language_rows=100, sample_rows=600)
+    assert 450 < seen[0] < 750
