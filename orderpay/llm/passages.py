@@ -15,7 +15,9 @@ anchors, so only texts around the same anchor need to be compared:
 3. An anchor with more than ``COMPARED`` different surroundings, like a stock
    phrase, would make an automaton that grows with the corpus.  Its windows are
    sharded one by one instead, each by a hash of all its words, and all but the
-   first of equal windows are removed.
+   first of equal windows are removed.  The few anchors that make up a large share
+   of the corpus are found in a sample of documents beforehand, and their
+   windows are sharded in this way from the start, so that no task gets them all.
 
 The references grow with the corpus, so each task gets its own shard of them
 instead of all.
@@ -23,8 +25,7 @@ instead of all.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from functools import cache
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -32,10 +33,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderpay.llm.common import materialize
+from orderpay.llm.hashing import RangeHashes, mixed
 
 WINDOW, ANCHOR = 20, 5
 COMPARED = 1_000
-MULTIPLIER = 0x9E3779B97F4A7C15
+SAMPLED = 50  # one document in so many is looked at for frequent anchors
+FREQUENT = 2_000  # an anchor is frequent from this part of all stretches on
 _SPACE = np.zeros(256, bool)
 _SPACE[list(b" \t\n\v\f\r")] = True
 
@@ -44,31 +47,6 @@ STRETCH = ("anchor long, content long, id long, doc long, at int, first int, win
 MARK = "anchor long, id long, doc long, at int, first int, windows int, known boolean, many boolean"
 
 
-@cache
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the multiplier and of its inverse, modulo 2^64."""
-    def of(base: int) -> np.ndarray:
-        factors = np.full(size, base, np.uint64)
-        factors[0] = 1
-        return np.multiply.accumulate(factors)
-
-    return of(MULTIPLIER), of(pow(MULTIPLIER, -1, 1 << 64))
-
-
-def _mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return x ^ (x >> np.uint64(32))
-
-
-def _hash_ranges(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each range of ``values`` that depends on nothing outside it."""
-    size = 1 << max(16, int(len(values)).bit_length())
-    up, down = _powers(size)
-    total = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * up[:len(values)], out=total[1:])
-    return _mixed((total[ends] - total[starts]) * down[starts])
-
-
 def word_bounds(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where the words of a text start and end; ASCII white space separates them."""
     edge = np.diff(np.r_[True, _SPACE[raw], True].astype(np.int8))
@@ -76,8 +54,14 @@ def word_bounds(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def word_hashes(text: str | None) -> np.ndarray:
+    """A hash of each word: the sum of its bytes' hashes, which depend on their places in the word."""
     raw = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
-    return _hash_ranges(raw.astype(np.uint64) + np.uint64(1), *word_bounds(raw))
+    starts, ends = word_bounds(raw)
+    begins = np.r_[0, starts]
+    place = np.arange(len(raw)) - np.repeat(begins, np.diff(np.r_[begins, len(raw)]))
+    total = np.zeros(len(raw) + 1, np.uint64)
+    np.cumsum(mixed((place << 8 | raw).astype(np.uint64) + np.uint64(1)), out=total[1:])
+    return mixed(total[ends] - total[starts])
 
 
 def stretches(words: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -88,7 +72,8 @@ def stretches(words: np.ndarray) -> tuple[np.ndarray, ...]:
     if len(words) < WINDOW:
         return tuple(np.empty(0, np.int64) for _ in range(5))
     runs = np.arange(len(words) - ANCHOR + 1)
-    anchors = _hash_ranges(words, runs, runs + ANCHOR)
+    hashes = RangeHashes(words)
+    anchors = hashes.of(runs, runs + ANCHOR)
     least, at = anchors, runs
     width, span = 1, WINDOW - ANCHOR + 1
     while width < span:  # the leftmost minimum over ever wider ranges
@@ -100,7 +85,7 @@ def stretches(words: np.ndarray) -> tuple[np.ndarray, ...]:
     first = np.flatnonzero(np.r_[True, at[1:] != at[:-1]])
     last = np.r_[first[1:], len(at)]
     at = at[first]
-    content = _hash_ranges(words, first, last + WINDOW - 1) ^ _mixed((at - first).astype(np.uint64))
+    content = hashes.of(first, last + WINDOW - 1) ^ mixed((at - first).astype(np.uint64))
     return anchors[at].view(np.int64), content.view(np.int64), at, first, last - first
 
 
@@ -113,22 +98,52 @@ def _set_apart(anchor: np.ndarray, content: np.ndarray, id: np.ndarray, doc: np.
     # Copies of one row are one document, not repeats of each other.
     same = np.r_[False, (doc[order][1:] == doc[order][:-1]) & (at[order][1:] == at[order][:-1])]
     return pd.DataFrame({
-        "anchor": np.where(known, _mixed(order.astype(np.uint64)).view(np.int64), anchor),
+        "anchor": np.where(known, mixed(order.astype(np.uint64)).view(np.int64), anchor),
         "content": np.where(known, 0, content), "id": np.where(known, 0, id[order]),
         "doc": doc[order], "at": at[order], "first": first[order], "windows": windows[order],
         "known": known,
     })[~same]
 
 
-def _find_stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        found = [stretches(word_hashes(t)) for t in batch["text"]]
-        counts = [len(f[0]) for f in found]
-        if not sum(counts):
-            continue
-        anchor, content, at, first, windows = map(np.concatenate, zip(*found, strict=True))
-        id, doc = (np.repeat(batch[c].to_numpy(np.int64), counts) for c in ("id", "doc"))
-        yield _set_apart(anchor, content, id, doc, at, first, windows)
+def _single_windows(words: np.ndarray, first: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, ...]:
+    """As :func:`stretches`, each window of the given stretches alone, with all its words as anchor."""
+    starts = np.repeat(first - np.cumsum(windows) + windows, windows) + np.arange(int(windows.sum()))
+    hashes = RangeHashes(words).of(starts, starts + WINDOW).view(np.int64)
+    return hashes, hashes, starts, starts, np.ones_like(starts)
+
+
+def _find_stretches(frequent: np.ndarray) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """The stretches of each text; those around ``frequent`` anchors as single windows."""
+    def of_text(text: str | None) -> tuple[np.ndarray, ...]:
+        words = word_hashes(text)
+        found = stretches(words)
+        common = np.isin(found[0], frequent)
+        if not common.any():
+            return found
+        single = _single_windows(words, found[3][common], found[4][common])
+        return tuple(np.concatenate([f[~common], s]) for f, s in zip(found, single, strict=True))
+
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [of_text(t) for t in batch["text"]]
+            counts = [len(f[0]) for f in found]
+            if not sum(counts):
+                continue
+            anchor, content, at, first, windows = map(np.concatenate, zip(*found, strict=True))
+            id, doc = (np.repeat(batch[c].to_numpy(np.int64), counts) for c in ("id", "doc"))
+            yield _set_apart(anchor, content, id, doc, at, first, windows)
+
+    return find
+
+
+def frequent_anchors(texts: DataFrame) -> np.ndarray:
+    """Anchors with at least one ``FREQUENT``-th of all stretches in a sample: that many at most."""
+    sample = texts.where(F.pmod(F.xxhash64(F.lit("sample"), "doc"), F.lit(SAMPLED)) == 0)
+    counts = materialize(sample.mapInPandas(_find_stretches(np.empty(0, np.int64)), STRETCH).groupBy(
+        "anchor").count(), "anchors")
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    found = counts.where(F.col("count") >= max(3, total / FREQUENT)).select("anchor").collect()
+    return np.array([r.anchor for r in found], np.int64)
 
 
 def _judge_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -268,8 +283,8 @@ def _cut_stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for w in wanted:
                 own = words[w["first"]:w["first"] + w["windows"] + WINDOW - 1]
                 if w["many"]:
-                    starts = np.arange(w["windows"])
-                    hashes = _hash_ranges(own, starts, starts + WINDOW).view(np.int64)
+                    hashes, _, starts, _, _ = _single_windows(
+                        own, np.zeros(1, np.int64), np.array([w["windows"]]))
                     single.append((hashes, np.full(len(starts), id), np.full(len(starts), doc),
                                    starts + w["first"]))
                 else:
@@ -322,17 +337,18 @@ def remove_repeats(docs: DataFrame, *, id: str = "doc_id", text: str = "text",
     order = F.coalesce(F.col(id).cast("long"), F.lit(-(1 << 63)))
     keyed = docs.select(F.struct("*").alias("row"), order.alias("id"),
                         F.xxhash64(order, F.col(text)).alias("doc"), F.col(text).alias("text"))
+    texts = keyed.select("id", "doc", "text")
     marks = materialize(
-        keyed.select("id", "doc", "text").mapInPandas(_find_stretches, STRETCH)
+        texts.mapInPandas(_find_stretches(frequent_anchors(texts)), STRETCH)
         .repartition("anchor").sortWithinPartitions("anchor", "content", "id", "doc", "at")
         .mapInPandas(_judge_anchors, MARK), "passage-marks")
     common = marks.where("many").select("anchor", "many")
-    wanted = marks.where("not known").drop("many").join(F.broadcast(common), "anchor", "left").groupBy(
+    wanted = marks.where("not known").drop("many").join(common, "anchor", "left").groupBy(
         "doc").agg(F.collect_list(F.struct(
             "anchor", "at", "first", "windows", F.coalesce("many", F.lit(False)).alias("many"))
         ).alias("wanted"))
     partly = (
-        keyed.select("id", "doc", "text").join(wanted, "doc")
+        texts.join(wanted, "doc")
         .mapInPandas(_cut_stretches, "anchor long, id long, doc long, at int, first int, "
                                      "known boolean, words binary")
         .repartition("anchor").sortWithinPartitions("anchor", "id", "doc", "at")

@@ -67,17 +67,11 @@ def frequent_segments(words: np.ndarray, segment: np.ndarray) -> tuple[np.ndarra
     return start[order], end[order]
 
 
-def _stretch(words: np.ndarray, first: int, last: int, period: int) -> tuple[int, int]:
-    """The longest stretch around ``first`` to ``last`` whose words repeat after ``period``.
-
-    Before ``first`` and after ``last`` less than a period can be left.
-    """
-    low = max(0, first - period)
-    differs = np.flatnonzero(words[low:first] != words[low + period:first + period])
-    start = low + int(differs[-1]) + 1 if len(differs) else low
-    after = words[last:last + period]
-    differs = np.flatnonzero(after != words[last - period:last][:len(after)])
-    return start, last + (int(differs[0]) if len(differs) else len(after))
+def _repeating(words: np.ndarray, low: int, high: int, period: int) -> Iterator[tuple[int, int]]:
+    """The longest stretches from ``low`` to ``high`` whose words repeat after ``period``."""
+    same = np.r_[False, words[low:high - period] == words[low + period:high], False]
+    turns = low + np.flatnonzero(same[1:] != same[:-1])
+    yield from zip(turns[::2].tolist(), (turns[1::2] + period).tolist(), strict=True)
 
 
 def find_runs(words: np.ndarray, text: np.ndarray) -> np.ndarray:
@@ -108,10 +102,11 @@ def find_runs(words: np.ndarray, text: np.ndarray) -> np.ndarray:
         for a, b in zip(edges[first[three]].tolist(), edges[last[three]].tolist(), strict=True):
             if covered[a] >= b:
                 continue  # a run with a shorter period, which repeats after this one too
-            a, b = _stretch(own, a, b, period)
-            if b - a >= max(SHORTEST, REPEATS * period):
-                covered[a:b] = np.maximum(covered[a:b], b)
-                found.append((int(place[a]), b - a, period))
+            # Beyond the equal blocks, less than a period can be left on either side.
+            for start, end in _repeating(own, max(0, a - period), min(len(own), b + period), period):
+                if end - start >= max(SHORTEST, REPEATS * period) and covered[start] < end:
+                    covered[start:end] = np.maximum(covered[start:end], end)
+                    found.append((int(place[start]), end - start, period))
     return np.array(sorted(found, key=lambda r: (r[0], r[2])), np.int64).reshape(-1, 3)
 
 

@@ -139,6 +139,28 @@ def test_a_common_anchor_is_judged_as_it_streams():
     assert sorted(rows["doc"][rows["known"]]) == list(range(2, 150, 3))
 
 
+def test_a_phrase_in_most_documents_is_spread_over_tasks(spark, monkeypatch):
+    # Made-up texts around one stock phrase; every fifth repeats the surroundings of another one.
+    monkeypatch.setattr(passages, "SAMPLED", 1)
+    monkeypatch.setattr(passages, "FREQUENT", 50)
+    phrase = " ".join(f"stock{i}" for i in range(15))
+    rng = random.Random(8)
+    rows = []
+    for i in range(300):
+        around = random.Random(i - i % 5 if i % 5 == 4 else i)
+        before, after = (" ".join(f"v{around.randrange(9_999)}" for _ in range(12)) for _ in range(2))
+        rows.append((i, f"{rng.random()} {before} {phrase} {after} {rng.random()}", "", 0))
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(3)
+    texts = docs.selectExpr("doc_id AS id", "doc_id AS doc", "text")
+    frequent = passages.frequent_anchors(texts)
+    found = texts.mapInPandas(passages._find_stretches(frequent), passages.STRETCH).toPandas()
+    assert len(frequent) and not found["anchor"].isin(frequent).any()
+    assert found["anchor"].value_counts().max() <= 2
+    got = {(r.doc_id, r.n_words, r.n_removed, r.text)
+           for r in passages.remove_repeats(docs, keep_spacing=False).collect()}
+    assert got == {(i, *v) for i, v in remove_windows(rows).items()}
+
+
 def test_repeated_rows_keep_the_first_occurrence(spark):
     words = [f"u{i}" for i in range(90)]
     rows = [(1, " ".join(words[:60]), "", 0), (2, " ".join([*words[10:45], *words[60:]]), "", 0)]

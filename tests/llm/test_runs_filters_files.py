@@ -66,6 +66,13 @@ def test_a_long_loop_takes_no_square_time():
     assert periodic.find_runs(words, np.zeros(len(words), int)).tolist() == [[0, 300_000, 30_000]]
 
 
+def test_equal_hashes_of_different_blocks_make_no_run():
+    # In this sequence, long blocks and their mirror images have the same polynomial hash.
+    words = np.array([i.bit_count() % 2 for i in range(1 << 14)])
+    runs = periodic.find_runs(words, np.zeros(len(words), int))
+    assert not len(runs)
+
+
 def test_positional_counts():
     rng = np.random.default_rng(1)
     words, times = rng.integers(0, 1 << 32, 500, np.uint32), rng.integers(0, 9, 500)
