@@ -75,3 +75,17 @@ def report_sort_keys(*extra: str) -> list[Column]:
 def row_hash(*columns: str | Column) -> Column:
     """64-bit hash of the given columns, used as a deterministic tie-breaker."""
     return F.xxhash64(*[F.col(c) if isinstance(c, str) else c for c in columns])
+
+
+# Money is added up in units that a price times a quantity is a whole number of, so
+# that a sum does not depend on the order of addition.
+MONEY_UNITS = 1 << 30
+
+
+def exact_sum(amount: Column) -> Column:
+    """Sum of doubles, the same in any order of rows; null if all are null."""
+    return (F.sum(money_units(amount)).cast("double") / MONEY_UNITS)
+
+
+def money_units(amount: Column) -> Column:
+    return F.round(amount.cast("double") * MONEY_UNITS).cast("decimal(38,0)")

@@ -34,6 +34,8 @@ from orderpay.operators.report import (
     summarize_attempts,
     with_row_position,
 )
+from orderpay.operators.reviews import fraud_thresholds, lost_customers
+from orderpay.operators.timeline import decline_surges, open_orders, retries
 from orderpay.plans.landing import (
     land_orders,
     land_payments,
@@ -186,6 +188,31 @@ def payments_without_order(spark: SparkSession, folder: str) -> DataFrame:
     return unmatched_payments(_orders(spark, folder), _payments(spark, folder))
 
 
+def open_orders_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, how many orders waited for payment, the most at any moment, and their value."""
+    return open_orders(_orders(spark, folder), _payments(spark, folder))
+
+
+def surges_of_declines(spark: SparkSession, folder: str) -> DataFrame:
+    """Per payment method, the period in which legitimate payments were declined most beyond the usual."""
+    return decline_surges(_payments(spark, folder))
+
+
+def retries_after_decline(spark: SparkSession, folder: str) -> DataFrame:
+    """What buyers tried next after a false decline, and how often it was approved."""
+    return retries(_payments(spark, folder))
+
+
+def fraud_threshold_review(spark: SparkSession, folder: str) -> DataFrame:
+    """The fraud and the legitimate sales that each fraud score threshold would stop."""
+    return fraud_thresholds(_payments(spark, folder))
+
+
+def lost_customer_winback(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers who lost an order of the year to a false decline, and whether they bought since."""
+    return lost_customers(_orders(spark, folder), _payments(spark, folder), REPORT_YEAR)
+
+
 def card_testing_bursts(spark: SparkSession, folder: str) -> DataFrame:
     """Bursts of attempts on one order, from the payments read as a stream."""
     # A file source takes a folder or a pattern, and the table may be a single file.
@@ -286,10 +313,13 @@ __all__ = [
     "false_decline_recovery",
     "false_decline_trend",
     "fraud_report_from_settings",
+    "fraud_threshold_review",
     "land_order_files",
     "land_payment_files",
+    "lost_customer_winback",
     "malformed_order_quarantine",
     "numbered_report",
+    "open_orders_by_day",
     "order_file_acceptance",
     "order_totals",
     "orders_from_files",
@@ -309,4 +339,6 @@ __all__ = [
     "report_size",
     "report_summary",
     "repaired_order_files",
+    "retries_after_decline",
+    "surges_of_declines",
 ]
