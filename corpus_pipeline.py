@@ -15,31 +15,49 @@ from orderpay.llm.queries import quality_model
 from orderpay.sources.tables import read_table, table_path
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and the whole row, so that no column clashes with one that is added."""
+    return docs.select("doc_id", "text", F.struct("*").alias("row"))
+
+
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects.
+
+    Null and empty texts are scored like any other, and repeated rows alike.
+    """
     model = quality_model(docs, read_table(spark, table_path(sf_dir, "labels")))
-    return quality.with_quality(docs, model, name="_quality").where("_quality >= 0.5").drop(
-        "_quality")
+    return quality.with_quality(_packed(docs), model, name="quality").where("quality >= 0.5").select(
+        "row.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of equal texts."""
+    """Keep one document of each group of equal texts, the one with the largest id.
+
+    Null and empty texts are equal; repeated rows leave one.
+    """
     return exact_dedup.drop_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group with near fingerprints."""
+    """Keep one document of each group with near fingerprints.
+
+    Texts without words are near each other.
+    """
     return simhash.drop_near_copies(docs, shingle=3, distance=3)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that an earlier document holds, and count the characters anew."""
-    cut = passages.remove_repeats(docs)
-    return cut.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
+    """Cut passages that an earlier document holds, and count the characters anew.
+
+    Texts that lose nothing stay as they are, null included.
+    """
+    cut = passages.remove_repeats(_packed(docs))
+    changed = {"text": F.col("text"), "n_chars": F.char_length("text").cast("long")}
+    return cut.select(*[changed.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place what is left in training sequences."""
+    """Place what is left in training sequences; a text without tokens takes one place."""
     return packing.pack_documents(docs)
 
 
