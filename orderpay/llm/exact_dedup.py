@@ -15,6 +15,7 @@ rows, and each slice has its own two passes with a filter of its own.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ BITS_PER_ROW = 16
 SLICE_ROWS = 1 << 24  # its filter has at most 8 million words with bits hit twice: 128 MB
 PARTS = 1 << 12  # the finest slicing
 BIG_GROUPS = 1_000
+MAX_BROADCAST_KEYS = 8_000_000  # of 8 bytes each
 
 
 def _digest(text: str) -> Column:
@@ -124,8 +126,8 @@ def drop_copies(docs: DataFrame, *, id: str = "doc_id", text: str = "text") -> D
 
     Every column is kept as it is.  Rows that share text and id count as
     copies too, and exactly one of them stays.  The rows to drop are chosen by id
-    and digest and written to a table of their own, so texts are only shuffled
-    where that table is too large for the planner to send to every task.
+    and digest.  Up to ``MAX_BROADCAST_KEYS`` of them, every task knows their hashes, and
+    only rows with such a hash are shuffled; beyond that, all rows are.
     """
     tested, total = _tested(docs, id, text)
     grouped = _with_group(tested.where("maybe").drop("maybe"), total).where("size > 1")
@@ -133,12 +135,19 @@ def drop_copies(docs: DataFrame, *, id: str = "doc_id", text: str = "text") -> D
     decided = materialize(
         grouped.groupBy("id", "digest", stays.alias("stays")).agg(F.count(F.lit(1)).alias("rows"))
         .where("rows > 1 or not stays").drop("rows"), "copies")
-    row = docs.select(F.struct("*").alias("row"), F.col(id).alias("own_id"),
-                      _digest(text).alias("own_digest"))
-    judged = row.join(decided, F.col("own_id").eqNullSafe(F.col("id")) & (
+    rows = docs.select(F.struct("*").alias("row"), F.col(id).alias("own_id"),
+                       _digest(text).alias("own_digest"))
+    clear = []
+    if decided.count() <= MAX_BROADCAST_KEYS:
+        keys = F.broadcast(decided.select(F.xxhash64("id", "digest").alias("key")).distinct())
+        keyed = rows.withColumn("key", F.xxhash64("own_id", "own_digest"))
+        clear = [keyed.join(keys, "key", "left_anti").select("row")]
+        rows = keyed.join(keys, "key", "left_semi")
+    judged = rows.join(decided, F.col("own_id").eqNullSafe(F.col("id")) & (
         F.col("own_digest") == F.col("digest")), "left")
     # Only rows that repeat both id and text still have to be reduced to one.
     order = F.xxhash64(*[F.col("row").getField(f.name) for f in docs.schema if _comparable(f.dataType)])
     repeated = judged.where("stays").groupBy("own_id", "own_digest").agg(
         F.max_by("row", order).alias("row"))
-    return judged.where("stays is null").select("row").unionByName(repeated.select("row")).select("row.*")
+    kept = [*clear, judged.where("stays is null").select("row"), repeated.select("row")]
+    return reduce(DataFrame.unionByName, kept).select("row.*")

@@ -70,7 +70,9 @@ def test_filters_do_not_fill_up(spark, monkeypatch):
     assert sorted(map(tuple, got)) == [(1, True, 7_200), (800, False, 799), (800, True, 1)]
 
 
-def test_rows_with_maps_are_deduplicated(spark):
+@pytest.mark.parametrize("most", [0, 8_000_000])
+def test_rows_with_maps_are_deduplicated(spark, monkeypatch, most):
+    monkeypatch.setattr(exact_dedup, "MAX_BROADCAST_KEYS", most)
     docs = spark.sql("SELECT 1L AS doc_id, 't' AS text, named_struct('m', map('a', id)) AS size, id AS digest "
                      "FROM range(4)")
     left = exact_dedup.drop_copies(docs)
