@@ -39,7 +39,7 @@ _PLAIN = tuple(s + " " for s in SPACES if s.isascii())
 _OTHER = tuple(s + " " for s in SPACES if not s.isascii())
 
 BLOCK_WORDS, BLOCK_DISTINCT = 1_500_000, 200_000
-SHARD_WORDS = 200_000
+SHARD_BYTES = 16 << 20
 SEPARATOR = b"\xff"  # no UTF-8 text contains this byte
 
 
@@ -214,14 +214,13 @@ def _reassemble(shards: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.D
 
 
 def word_shards(docs: DataFrame, text: str) -> int:
-    """How many word shards it takes for each to have about ``SHARD_WORDS`` distinct words.
+    """One word shard for each ``SHARD_BYTES`` of text, and for each shuffle partition at least.
 
-    There is one for each shuffle partition at least.
+    So however many of the words are distinct, those of a shard fit in a task.
     """
-    words = docs.select(F.explode(F.split(F.col(text).cast("string"), " ")).alias("word"))
-    distinct = words.agg(F.approx_count_distinct("word")).first()[0]
+    size = docs.agg(F.sum(F.octet_length(F.col(text).cast("string")))).first()[0] or 0
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(partitions, -(-distinct // SHARD_WORDS))
+    return max(partitions, -(-size // SHARD_BYTES))
 
 
 def encode(docs: DataFrame, *, id: str = "doc_id", text: str = "text",
@@ -231,8 +230,8 @@ def encode(docs: DataFrame, *, id: str = "doc_id", text: str = "text",
     A null text counts as empty and has no ids.  Ids may be null or repeat;
     each input row gives one output row.  Other columns are left out.
 
-    ``docs`` is read three times, to count distinct words, for the words and for the
-    documents, and must give its rows in the same order, as a table does.  A block is named by
+    ``docs`` is read three times, for its size, for the words and for the documents, and
+    must give its rows in the same order, as a table does.  A block is named by
     its words, so a different order fails the job and never mixes texts up.
     """
     path = ranks_path(tokenizer_dir)

@@ -313,10 +313,15 @@ def test_numbers_are_gapless_within_groups(spark):
         assert own == list(range(len(own)))
 
 
-def test_more_distinct_words_give_more_word_shards(spark, monkeypatch):
-    monkeypatch.setattr(bpe, "SHARD_WORDS", 100)
-    few, many = (spark.range(n).selectExpr("'the ' || id || ' of' AS text") for n in (1_000, 10_000))
-    assert 8 <= bpe.word_shards(few, "text") < 13 < 90 < bpe.word_shards(many, "text") < 110
+def test_more_text_gives_more_word_shards(spark, monkeypatch):
+    monkeypatch.setattr(bpe, "SHARD_BYTES", 1_000)
+    few, many = (spark.range(n).selectExpr("'ten bytes.' AS text") for n in (1_000, 10_000))
+    assert (bpe.word_shards(few, "text"), bpe.word_shards(many, "text")) == (10, 100)
+    assert bpe.word_shards(few.where("false"), "text") == 8
+    rows = spark.range(300).selectExpr("id AS doc_id", "'word' || id || ' and ' || id % 7 AS text")
+    decoded = bpe.decode(bpe.encode(rows)).collect()
+    assert {r.doc_id: bytes(r.decoded).decode() for r in decoded} == {
+        r.doc_id: r.text for r in rows.collect()}
 
 
 def test_weights_move_rows_only_between_changed_and_unchanged_subtrees(spark):
