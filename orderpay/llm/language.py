@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LANGUAGE_ROWS, SAMPLE_ROWS = 1_000, 20_000
+MAX_BROADCAST_LANGUAGES = 100_000
 BUCKETS = 1 << 14
 SIZE = 16
 EPOCHS, BATCH = 5, 64
@@ -115,7 +116,10 @@ def train(docs: DataFrame, *, id: str = "doc_id", text: str = "text", lang: str
     """
     usable = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(id, text, lang)
     sizes = usable.groupBy(F.col(lang).alias("_lang")).agg(F.count(F.lit(1)).alias("_size"))
-    rows = min(language_rows, sample_rows / max(1, sizes.count()))
+    languages_found = sizes.count()
+    rows = min(language_rows, sample_rows / max(1, languages_found))
+    if languages_found <= MAX_BROADCAST_LANGUAGES:
+        sizes = F.broadcast(sizes)  # otherwise all texts of a language would meet in one task
     drawn = F.pmod(F.xxhash64(F.lit("sample"), F.col(id), F.col(text)), F.lit(10**12)) / 10**12
 
     @F.pandas_udf("buckets array<int>, shares array<float>")
