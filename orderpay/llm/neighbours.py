@@ -1,25 +1,31 @@
 """Approximate nearest neighbours with vantage-point trees.
 
-The vectors are dealt into shards, and each shard's task builds a tree over
-its own: a node splits its vectors by their distance from one of them.
-Queries visit every shard and leave out the far side of a node when the
-triangle inequality, sharpened by a tunable factor, says that nothing there
-is near enough.  Factor one keeps the search exact; larger factors skip more.
+A node of such a tree splits its vectors by their distance from one of them.
+A small tree over a sample deals all vectors into shards, near ones together,
+and each shard's task builds a tree over its own.  A query first searches the
+shard it would lie in.  With the distances found there it goes on to those other
+shards, and to those nodes within a shard, that the triangle inequality,
+sharpened by a tunable factor, does not rule out.  Factor one keeps the search
+exact; larger factors skip more.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderpay.llm.common import materialize
+
 LEAF = 128
 SHARD_ROWS = 10_000
+SAMPLE = 10_000
+SAMPLED_LEAF = 16
 QUERY_BATCH = 1_000
 FACTOR = 1.1
 
@@ -44,9 +50,10 @@ def distances(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     return found
 
 
-def build(vectors: np.ndarray, rows: np.ndarray, rng: np.random.Generator) -> Node:
+def build(vectors: np.ndarray, rows: np.ndarray, rng: np.random.Generator,
+          leaf: int = LEAF) -> Node:
     """The tree over ``vectors[rows]``; equal vectors may lie on both sides of a split."""
-    if len(rows) <= LEAF:
+    if len(rows) <= leaf:
         return Node(rows=rows)
     # Of a few candidates, the one whose distances differ most tells the vectors apart best.
     some = rng.choice(rows, min(5, len(rows)), replace=False)
@@ -55,17 +62,88 @@ def build(vectors: np.ndarray, rows: np.ndarray, rng: np.random.Generator) -> No
     away = distances(centre[None], vectors[rows])[0]
     half = len(rows) // 2
     order = np.argpartition(away, half)
-    return Node(None, centre, float(away[order[half]]), build(vectors, rows[order[:half]], rng),
-                build(vectors, rows[order[half:]], rng))
+    return Node(None, centre, float(away[order[half]]), build(vectors, rows[order[:half]], rng, leaf),
+                build(vectors, rows[order[half:]], rng, leaf))
+
+
+def within_reach(gap: np.ndarray, reach: np.ndarray, factor: float) -> np.ndarray:
+    """Whether the far side of a split, ``gap`` away, may hold something as near as ``reach``."""
+    return factor * np.abs(gap) <= reach * (1 + 1e-12)
+
+
+def leaves_within(node: Node, vectors: np.ndarray, who: np.ndarray, reach: np.ndarray,
+                  factor: float) -> Iterator[tuple[Node, np.ndarray]]:
+    """Every leaf, with those of ``vectors[who]`` that lie in it or reach into it."""
+    if node.rows is not None:
+        yield node, who
+    else:
+        gap = distances(node.centre[None], vectors[who])[0] - node.radius
+        across = within_reach(gap, reach[who], factor)
+        yield from leaves_within(node.inside, vectors, who[(gap <= 0) | across], reach, factor)
+        yield from leaves_within(node.outside, vectors, who[(gap > 0) | across], reach, factor)
+
+
+@dataclass(frozen=True)
+class ShardMap:
+    """Which shards hold the vectors near a given one.
+
+    Vectors of each length have a tree of their own, and ``rows`` of its leaves are shard
+    numbers.  A leaf has several shards if many vectors lie in it, such as copies of one
+    vector.  Lengths that the sample lacks are rare and have ``others``.
+    """
+
+    trees: dict[int, Node]
+    others: np.ndarray
+    factor: float
+
+    @classmethod
+    def of_sample(cls, sample: list[np.ndarray], n_rows: int, shard_rows: int,
+                  factor: float) -> ShardMap:
+        each = n_rows / max(1, len(sample))  # rows that a sampled one stands for
+        trees = {}
+        for size in {len(v) for v in sample}:
+            known = np.stack([v for v in sample if len(v) == size])
+            everyone = np.arange(len(known))
+            top = build(known, everyone, np.random.default_rng(size),
+                        max(SAMPLED_LEAF, int(shard_rows / each)))
+            # Equal vectors go to one leaf, so the leaves are counted anew.
+            nowhere, first, numbered = np.full(len(known), -1.0), 0, {}
+            for leaf, own in leaves_within(top, known, everyone, nowhere, factor):
+                parts = max(1, math.ceil(len(own) * each / shard_rows))
+                numbered[id(leaf)] = np.arange(first, first + parts)
+                first += parts
+            trees[size] = _with_leaves(top, numbered)
+        return cls(trees, np.arange(math.ceil(8 * each / shard_rows)), factor)
+
+    def shards(self, vectors: pd.Series, reach: pd.Series) -> pd.Series:
+        """The shards within ``reach`` of each vector; just its own place if that is negative."""
+        found = [[] for _ in range(len(vectors))]
+        sizes, reach = vectors.map(len).to_numpy(), reach.to_numpy(float)
+        for size in np.unique(sizes):
+            rows = np.flatnonzero(sizes == size)
+            tree = self.trees.get(int(size), Node(rows=self.others))
+            matrix = np.stack(vectors.iloc[rows])
+            for leaf, who in leaves_within(tree, matrix, np.arange(len(rows)), reach[rows],
+                                           self.factor):
+                for row in rows[who]:
+                    found[row].extend(leaf.rows)
+        return pd.Series(found)
+
+
+def _with_leaves(node: Node, rows: dict[int, np.ndarray]) -> Node:
+    if node.rows is not None:
+        return replace(node, rows=rows[id(node)])
+    return replace(node, inside=_with_leaves(node.inside, rows),
+                   outside=_with_leaves(node.outside, rows))
 
 
 class Search:
-    """The ``k`` nearest vectors found for a batch of queries."""
+    """The ``k`` nearest vectors found for a batch of queries, no farther than their ``reach``."""
 
     def __init__(self, vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray,
-                 query_ids: np.ndarray, k: int, factor: float) -> None:
+                 query_ids: np.ndarray, reach: np.ndarray, k: int, factor: float) -> None:
         self.vectors, self.ids, self.queries, self.query_ids = vectors, ids, queries, query_ids
-        self.factor = factor
+        self.reach, self.factor = reach, factor
         self.away = np.full((len(queries), k), np.inf)
         self.found = np.full((len(queries), k), np.iinfo(np.int64).max)
 
@@ -79,9 +157,10 @@ class Search:
         gap = distances(node.centre[None], self.queries[who])[0] - node.radius
         for near, far, own in ((node.inside, node.outside, gap <= 0),
                                (node.outside, node.inside, gap > 0)):
-            mine, least = who[own], np.abs(gap[own])
+            mine = who[own]
             self.visit(near, mine)
-            self.visit(far, mine[self.factor * least <= self.away[mine, -1] * (1 + 1e-12)])
+            reach = np.minimum(self.away[mine, -1], self.reach[mine])
+            self.visit(far, mine[within_reach(gap[own], reach, self.factor)])
 
     def _compare(self, rows: np.ndarray, who: np.ndarray) -> None:
         away = distances(self.queries[who], self.vectors[rows])
@@ -115,13 +194,50 @@ def nearest(vectors: DataFrame, is_query: Column, *, k: int = 10, factor: float
     usable = vectors.where(F.col(id).isNotNull() & _usable(F.col(vector))).select(
         F.col(id).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("v"),
         F.size(vector).alias("size"), is_query.alias("asks"))
-    shards = max(1, math.ceil(usable.count() / shard_rows))
-    dealt = usable.select(
-        "size", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int").alias("shard"),
-        F.lit(0).alias("kind"), "id", "v")
-    asked = usable.where("asks").select(
-        "size", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"),
-        F.lit(1).alias("kind"), "id", "v")
+    shard_map = _map_shards(usable, shard_rows, factor)
+
+    @F.pandas_udf("array<int>")
+    def shards_within(v: pd.Series, reach: pd.Series) -> pd.Series:
+        return shard_map.shards(v, reach)
+
+    placed = usable.withColumn("home", shards_within("v", F.lit(-1.0)))
+    part = F.pmod(F.xxhash64("id"), F.size("home")).cast("int")
+    dealt = placed.select("size", F.get("home", part).alias("shard"), F.lit(0).alias("kind"),
+                          "id", "v", F.lit(math.inf).alias("reach"))
+    asked = placed.where("asks").withColumn("reach", F.lit(math.inf))
+
+    def ask(shards: Column, queries: DataFrame) -> DataFrame:
+        rows = queries.select("size", F.explode(shards).alias("shard"), F.lit(1).alias("kind"),
+                              "id", "v", "reach")
+        return _search_shards(dealt.unionByName(rows), k, factor)
+
+    best = _nearest_found(ask(F.col("home"), asked), k)
+    if shard_map.trees:
+        best = materialize(best, "nearest-in-own-shard")
+        reach = best.where(F.col("rank") == k).select("id_asked", F.col("score").alias("found"))
+        further = asked.join(reach, asked["id"] == reach["id_asked"], "left").withColumn(
+            "reach", F.coalesce("found", "reach"))
+        elsewhere = ask(F.array_except(shards_within("v", "reach"), "home"), further)
+        best = _nearest_found(best.drop("rank").unionByName(elsewhere), k)
+    return best.select(F.col("id_asked").alias("query_id"), "rank", F.col("id").alias(id), "score")
+
+
+def _map_shards(usable: DataFrame, shard_rows: int, factor: float) -> ShardMap:
+    """Made from about ``SAMPLE`` vectors; a table that fits in one shard needs none."""
+    n_rows = usable.count()
+    if n_rows <= shard_rows:
+        return ShardMap({}, np.arange(1), factor)
+    sample = usable.select("v").sample(min(1.0, SAMPLE / n_rows), seed=1).toPandas()["v"]
+    return ShardMap.of_sample(list(sample), n_rows, shard_rows, factor)
+
+
+def _nearest_found(found: DataFrame, k: int) -> DataFrame:
+    order = Window.partitionBy("id_asked").orderBy("score", "id")
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+
+
+def _search_shards(rows: DataFrame, k: int, factor: float) -> DataFrame:
+    """``id_asked``, ``id``, ``score`` of the nearest in each shard that a query (kind 1) visits."""
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Rows come shard by shard, its vectors before the queries."""
@@ -142,17 +258,14 @@ def nearest(vectors: DataFrame, is_query: Column, *, k: int = 10, factor: float
                 for first in range(0, len(rows), QUERY_BATCH):
                     part = rows.iloc[first:first + QUERY_BATCH]
                     asking = part["id"].to_numpy(np.int64)
-                    found = Search(matrix, ids, np.stack(part["v"]), asking, k, factor)
+                    found = Search(matrix, ids, np.stack(part["v"]), asking,
+                                   part["reach"].to_numpy(), k, factor)
                     found.visit(tree, np.arange(len(part)))
                     real = np.isfinite(found.away)
-                    yield pd.DataFrame({"query_id": np.repeat(asking, real.sum(axis=1)),
+                    yield pd.DataFrame({"id_asked": np.repeat(asking, real.sum(axis=1)),
                                         "id": found.found[real], "score": found.away[real]})
 
-    found = (
-        dealt.unionByName(asked).repartition("size", "shard")
-        .sortWithinPartitions("size", "shard", "kind")
-        .mapInPandas(search, "query_id long, id long, score double")
+    return (
+        rows.repartition("size", "shard").sortWithinPartitions("size", "shard", "kind")
+        .mapInPandas(search, "id_asked long, id long, score double")
     )
-    order = Window.partitionBy("query_id").orderBy("score", "id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
-        "query_id", "rank", F.col("id").alias(id), "score")

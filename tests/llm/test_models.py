@@ -7,6 +7,7 @@ import random
 import time
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -80,6 +81,28 @@ def test_factor_one_searches_exactly(spark, vectors):
         assert np.allclose([s for _, s in near], away[order], rtol=1e-12)
 
 
+def test_queries_skip_shards_out_of_reach():
+    rng = np.random.default_rng(3)
+    centres = rng.normal(size=(50, 16)) * 10
+    held = (centres[:, None] + rng.normal(size=(50, 40, 16))).reshape(-1, 16)
+    shards = neighbours.ShardMap.of_sample(list(held), 20_000, 500, 1.0)
+    places = shards.shards(pd.Series(list(held)), pd.Series(np.full(len(held), -1.0)))
+    assert places.map(len).eq(1).all() and places.str[0].nunique() >= 40
+    asked = held[::40]
+    away = np.sort(neighbours.distances(asked, held), axis=1)[:, 10]
+    visited = shards.shards(pd.Series(list(asked)), pd.Series(away))
+    assert visited.map(len).mean() < 0.25 * places.str[0].nunique()
+    for query, reach, near in zip(asked, away, visited, strict=True):
+        inside = np.flatnonzero(neighbours.distances(query[None], held)[0] <= reach)
+        assert set(places[inside].str[0]) <= set(near)
+
+
+def test_copies_of_one_vector_get_several_shards():
+    sample = [np.ones(4)] * 600 + list(np.random.default_rng(1).normal(size=(400, 4)))
+    shards = neighbours.ShardMap.of_sample(sample, 100_000, 5_000, 1.1)
+    assert len(shards.shards(pd.Series(sample[:1]), pd.Series([-1.0]))[0]) >= 12
+
+
 def test_fewer_vectors_than_asked_for(spark, vectors):
     few = spark.createDataFrame(vectors[:4] + vectors[-7:], "vec_id long, embedding array<double>")
     assert neighbours.nearest(few, F.lit(True)).count() == 12
