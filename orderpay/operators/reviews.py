@@ -1,14 +1,22 @@
-"""Reviews of fraud thresholds and of customers lost to false declines."""
+"""Reviews of fraud thresholds, fraud verdicts and what false declines cost."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderpay.functions.columns import MONEY_UNITS, exact_sum, money_units
+from orderpay.functions.columns import MONEY_UNITS, exact_sum, money_units, outcome_is, utc_date
 from orderpay.operators.attempts import decline_recovery
 
 STEPS = 100
+REPEAT_DAYS = 90
+
+
+def _with_buyer(orders: DataFrame) -> DataFrame:
+    """``order_id``, its smallest ``customer_id`` and earliest time ``at``, for orders with a customer."""
+    return orders.groupBy("order_id").agg(
+        F.min("customer_id").alias("customer_id"), F.min("created_at").alias("at"),
+    ).where("customer_id IS NOT NULL AND order_id IS NOT NULL")
 
 
 def fraud_thresholds(payments: DataFrame) -> DataFrame:
@@ -54,10 +62,7 @@ def lost_customers(orders: DataFrame, payments: DataFrame, year: int) -> DataFra
     lost = decline_recovery(orders, payments, year).where(~F.col("paid")).select(
         "order_id", "total_amount", F.lit(True).alias("lost"))
     paid = payments.where("approved").select("order_id").distinct().withColumn("paid", F.lit(True))
-    known = orders.groupBy("order_id").agg(
-        F.min("customer_id").alias("customer_id"), F.min("created_at").alias("at"),
-    ).where("customer_id IS NOT NULL AND order_id IS NOT NULL")
-    each = known.join(lost, "order_id", "left").join(paid, "order_id", "left")
+    each = _with_buyer(orders).join(lost, "order_id", "left").join(paid, "order_id", "left")
     return each.where("lost OR paid").groupBy("customer_id").agg(
         F.count("lost").alias("lost_orders"), exact_sum(F.col("total_amount")).alias("lost_value"),
         F.max(F.when(F.col("lost"), F.col("at"))).alias("last_lost_at"),
@@ -65,3 +70,66 @@ def lost_customers(orders: DataFrame, payments: DataFrame, year: int) -> DataFra
         F.max(F.when(F.col("paid"), F.col("at"))).alias("last_paid_at"),
     ).where("lost_orders > 0").withColumn(
         "came_back", F.coalesce(F.col("last_paid_at") > F.col("last_lost_at"), F.lit(False)))
+
+
+def doubtful_fraud_verdicts(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Payments declined as fraud whose buyer had settled other orders before.
+
+    An order is settled by its first approved payment that was judged legitimate.  Repeated
+    payment rows are kept.  ``earlier_orders`` counts the other orders settled before the
+    payment, and ``last_order_id`` and ``last_settled_at`` are those of the latest (of several,
+    the smallest id).
+
+    A customer's settled orders divide time into stretches that know what came before, and a
+    payment is joined to the one it falls in.  So an order with very many attempts is only ever
+    on the side of the join that can be split.
+    """
+    settled = payments.where(outcome_is(approved=True, fraud=False)).groupBy("order_id").agg(
+        F.min("processed_at").alias("settled_at"))
+    owned = _with_buyer(orders).drop("at").join(settled, "order_id", "left")
+    in_time = Window.partitionBy("customer_id").orderBy("settled_at", F.desc("order_id"))
+    one = F.struct("order_id", "settled_at")
+    stretches = owned.where("settled_at IS NOT NULL").select(
+        F.col("customer_id").alias("buyer"), F.row_number().over(in_time).cast("long").alias("so_far"),
+        one.alias("latest"), F.lag(one).over(in_time).alias("one_before"),
+        F.lead("settled_at").over(in_time).alias("until"))
+    declined = payments.where(outcome_is(approved=False, fraud=True)).where("processed_at IS NOT NULL")
+    placed = declined.join(owned, "order_id").join(
+        stretches, F.expr("customer_id = buyer AND latest.settled_at < processed_at "
+                          "AND (until IS NULL OR processed_at <= until)"))
+    own_before = F.coalesce(F.col("settled_at") < F.col("processed_at"), F.lit(False)).cast("long")
+    last = F.when(F.col("latest.order_id") == F.col("order_id"), F.col("one_before")).otherwise(
+        F.col("latest"))
+    return placed.select(
+        "order_id", "customer_id", "payment_method", "amount", "processed_at",
+        (F.col("so_far") - own_before).alias("earlier_orders"),
+        last["order_id"].alias("last_order_id"), last["settled_at"].alias("last_settled_at"),
+    ).where("earlier_orders > 0")
+
+
+def repeat_orders(orders: DataFrame, payments: DataFrame, days: int = REPEAT_DAYS) -> DataFrame:
+    """Per month and outcome, how many orders were followed by another of the same customer.
+
+    The outcome tells whether a legitimate payment of the order was declined, and if so whether
+    the order was ``recovered`` by an approved one or ``lost``.  The other order comes later, by
+    at most ``days``; orders of the same moment do not follow each other.
+    """
+    fate = payments.groupBy("order_id").agg(
+        F.bool_or(outcome_is(approved=False, fraud=False)).alias("hit"),
+        F.bool_or("approved").alias("paid")).where("hit")
+    outcome = F.when(F.col("hit").isNull(), "not_declined").when(F.col("paid"), "recovered").otherwise("lost")
+    known = _with_buyer(orders).where("at IS NOT NULL").join(fate, "order_id", "left")
+    # Orders of one moment are counted together, so the next row of a customer is later.
+    moments = known.groupBy("customer_id", "at").agg(*[
+        F.count_if(outcome == name).alias(name) for name in ("not_declined", "recovered", "lost")])
+    following = F.lead("at").over(Window.partitionBy("customer_id").orderBy("at"))
+    again = F.coalesce(
+        F.unix_micros(following) - F.unix_micros("at") <= days * 86_400_000_000, F.lit(False))
+    return (
+        moments.withColumn("again", again)
+        .unpivot(["at", "again"], ["not_declined", "recovered", "lost"], "outcome", "n").where("n > 0")
+        .groupBy(F.trunc(utc_date("at"), "month").alias("month"), "outcome")
+        .agg(F.sum("n").alias("orders"),
+             F.sum(F.when(F.col("again"), F.col("n")).otherwise(0)).alias("ordered_again"))
+        .withColumn("repeat_rate", F.col("ordered_again") / F.col("orders"))
+    )

@@ -34,7 +34,12 @@ from orderpay.operators.report import (
     summarize_attempts,
     with_row_position,
 )
-from orderpay.operators.reviews import fraud_thresholds, lost_customers
+from orderpay.operators.reviews import (
+    doubtful_fraud_verdicts,
+    fraud_thresholds,
+    lost_customers,
+    repeat_orders,
+)
 from orderpay.operators.timeline import decline_surges, open_orders, retries
 from orderpay.plans.landing import (
     land_orders,
@@ -213,6 +218,16 @@ def lost_customer_winback(spark: SparkSession, folder: str) -> DataFrame:
     return lost_customers(_orders(spark, folder), _payments(spark, folder), REPORT_YEAR)
 
 
+def fraud_verdict_review(spark: SparkSession, folder: str) -> DataFrame:
+    """Payments declined as fraud although their buyer had paid for other orders without trouble."""
+    return doubtful_fraud_verdicts(_orders(spark, folder), _payments(spark, folder))
+
+
+def repeat_orders_after_decline(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month, how often customers ordered again after a false decline and after other orders."""
+    return repeat_orders(_orders(spark, folder), _payments(spark, folder))
+
+
 def card_testing_bursts(spark: SparkSession, folder: str) -> DataFrame:
     """Bursts of attempts on one order, from the payments read as a stream."""
     # A file source takes a folder or a pattern, and the table may be a single file.
@@ -314,6 +329,7 @@ __all__ = [
     "false_decline_trend",
     "fraud_report_from_settings",
     "fraud_threshold_review",
+    "fraud_verdict_review",
     "land_order_files",
     "land_payment_files",
     "lost_customer_winback",
@@ -339,6 +355,7 @@ __all__ = [
     "report_size",
     "report_summary",
     "repaired_order_files",
+    "repeat_orders_after_decline",
     "retries_after_decline",
     "surges_of_declines",
 ]
