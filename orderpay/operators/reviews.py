@@ -94,7 +94,9 @@ def doubtful_fraud_verdicts(orders: DataFrame, payments: DataFrame) -> DataFrame
         one.alias("latest"), F.lag(one).over(in_time).alias("one_before"),
         F.lead("settled_at").over(in_time).alias("until"))
     declined = payments.where(outcome_is(approved=False, fraud=True)).where("processed_at IS NOT NULL")
-    placed = declined.join(owned, "order_id").join(
+    # Only a join that shuffles both its sides can be split where one order has most of the
+    # payments.  The orders lie by id already, so they are dealt by customer in between.
+    placed = declined.join(owned.repartition("customer_id"), "order_id").join(
         stretches, F.expr("customer_id = buyer AND latest.settled_at < processed_at "
                           "AND (until IS NULL OR processed_at <= until)"))
     own_before = F.coalesce(F.col("settled_at") < F.col("processed_at"), F.lit(False)).cast("long")
@@ -118,16 +120,23 @@ def repeat_orders(orders: DataFrame, payments: DataFrame, days: int = REPEAT_DAY
         F.bool_or(outcome_is(approved=False, fraud=False)).alias("hit"),
         F.bool_or("approved").alias("paid")).where("hit")
     outcome = F.when(F.col("hit").isNull(), "not_declined").when(F.col("paid"), "recovered").otherwise("lost")
-    known = _with_buyer(orders).where("at IS NOT NULL").join(fate, "order_id", "left")
+    known = _with_buyer(orders).where("at IS NOT NULL").withColumn(
+        "period", F.floor(F.unix_seconds("at") / (days * 86_400)))
+    names = ["not_declined", "recovered", "lost"]
     # Orders of one moment are counted together, so the next row of a customer is later.
-    moments = known.groupBy("customer_id", "at").agg(*[
-        F.count_if(outcome == name).alias(name) for name in ("not_declined", "recovered", "lost")])
-    following = F.lead("at").over(Window.partitionBy("customer_id").orderBy("at"))
+    moments = known.join(fate, "order_id", "left").groupBy("customer_id", "period", "at").agg(
+        *[F.count_if(outcome == name).alias(name) for name in names])
+    # Busy customers are split into periods of that many days.  What follows in time lies in the
+    # same period or is the first of the next, of which each period gets a copy that counts for nothing.
+    firsts = known.groupBy("customer_id", (F.col("period") - 1).alias("period")).agg(
+        F.min("at").alias("at"), *[F.lit(0).cast("long").alias(name) for name in names])
+    moments = moments.unionByName(firsts)
+    following = F.lead("at").over(Window.partitionBy("customer_id", "period").orderBy("at"))
     again = F.coalesce(
         F.unix_micros(following) - F.unix_micros("at") <= days * 86_400_000_000, F.lit(False))
     return (
         moments.withColumn("again", again)
-        .unpivot(["at", "again"], ["not_declined", "recovered", "lost"], "outcome", "n").where("n > 0")
+        .unpivot(["at", "again"], names, "outcome", "n").where("n > 0")
         .groupBy(F.trunc(utc_date("at"), "month").alias("month"), "outcome")
         .agg(F.sum("n").alias("orders"),
              F.sum(F.when(F.col("again"), F.col("n")).otherwise(0)).alias("ordered_again"))
