@@ -95,8 +95,9 @@ def doubtful_fraud_verdicts(orders: DataFrame, payments: DataFrame) -> DataFrame
         F.lead("settled_at").over(in_time).alias("until"))
     declined = payments.where(outcome_is(approved=False, fraud=True)).where("processed_at IS NOT NULL")
     # Only a join that shuffles both its sides can be split where one order has most of the
-    # payments.  The orders lie by id already, so they are dealt by customer in between.
-    placed = declined.join(owned.repartition("customer_id"), "order_id").join(
+    # payments.  The orders lie by id already, so they are dealt otherwise in between.
+    dealt = owned.repartition("order_id", "customer_id")
+    placed = declined.join(dealt, "order_id").join(
         stretches, F.expr("customer_id = buyer AND latest.settled_at < processed_at "
                           "AND (until IS NULL OR processed_at <= until)"))
     own_before = F.coalesce(F.col("settled_at") < F.col("processed_at"), F.lit(False)).cast("long")
