retry_after_decline: shuffle each payment attempt once

Symptom: the query shuffled 339 MB for 0.04 GB of payments and took 359 CPU seconds a GB.
Evidence: all attempts were dealt out three times: to drop copies, to order them within a minute, and to order the minutes of each order.
Fix: one window per order finds copies and the next attempt together; only orders with over a thousandth of all attempts are still cut into spans, now hours, and only false declines carry the columns that tell copies apart.
Effect: at 1 GB of input CPU 340 -> 206 s, shuffle 3.46 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 1.16 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 268 -> 302 MB; at 6 GB of input CPU 1085 -> 498 s, shuffle 20.84 -> 4.08 GB, spill 0.00 -> 0.00 GB, read 4.42 -> 6.95 GB, longest task 26 -> 5 s, peak JVM execution memory of a task 604 -> 369 MB; with hot keys, at 1 GB of input CPU 295 -> 205 s, shuffle 3.46 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 1.16 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 268 -> 302 MB.

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from orderpay.functions.columns import MONEY_UNITS, money_units, outcome_is, utc_date
 from orderpay.operators.orders import with_total
 
-HOUR, MINUTE = 3_600, 60
+HOUR = 3_600
+BUSY_SHARE = 0.001
 
 
 def _span(ts: str, seconds: int) -> Column:
@@ -126,26 +127,45 @@ def decline_surges(payments: DataFrame) -> DataFrame:
         (F.col("best.score").cast("double") / F.col("all")).alias("excess"))
 
 
+def _busy_orders(attempts: DataFrame) -> list[str]:
+    """Every order id with more than ``BUSY_SHARE`` of the attempts, and perhaps a few others.
+
+    There are never more than ``1 / BUSY_SHARE``, whatever the size of the table.
+    """
+    found = attempts.select("order_id").stat.freqItems(["order_id"], BUSY_SHARE).first()
+    return found[0] or []
+
+
 def retries(payments: DataFrame) -> DataFrame:
     """What follows a false decline: per method, whether and how the order was tried again.
 
     Rows equal in every column are one attempt.  The attempts of an order follow each
     other by time, then method, status and verdict.  Attempts without an order id or a time are
     left out.
+
+    An order's attempts are put in order as a whole, but those of a busy order hour by
+    hour, so that no order fills a task.
     """
-    attempts = payments.distinct().where("order_id IS NOT NULL AND processed_at IS NOT NULL").select(
-        "order_id", _span("processed_at", MINUTE).alias("minute"),
+    known = payments.where("order_id IS NOT NULL AND processed_at IS NOT NULL")
+    hit = F.coalesce(outcome_is(approved=False, fraud=False), F.lit(False))
+    # Only false declines are counted, so only they need all columns to tell copies apart.
+    rest = [c for c in payments.columns if c not in ("order_id", "processed_at", "payment_method", "approved")]
+    attempts = known.select(
+        "order_id",
+        F.when(F.col("order_id").isin(_busy_orders(known)), _span("processed_at", HOUR)).alias("hour"),
         F.struct("processed_at", "payment_method", "approved", "fraud_check.is_fraud",
-                 F.coalesce(outcome_is(approved=False, fraud=False), F.lit(False)).alias("hit"),
-                 ).alias("attempt"))
-    following = F.lead("attempt").over(Window.partitionBy("order_id", "minute").orderBy("attempt"))
-    within = attempts.withColumn("next", following).where("next IS NOT NULL")
-    minutes = attempts.groupBy("order_id", "minute").agg(
+                 F.when(hit, F.struct(*rest)).alias("declined")).alias("attempt"))
+    following = F.lead("attempt").over(Window.partitionBy("order_id", "hour").orderBy("attempt"))
+    # Copies lie side by side, and the last one counts.  What follows the last attempt of a busy
+    # order's hour is in a later hour.
+    within = attempts.withColumn("next", following).where(
+        "NOT attempt <=> next AND (next IS NOT NULL OR hour IS NULL)")
+    hours = attempts.where("hour IS NOT NULL").groupBy("order_id", "hour").agg(
         F.min("attempt").alias("first"), F.max("attempt").alias("attempt"))
-    between = minutes.withColumn("next", F.lead("first").over(
-        Window.partitionBy("order_id").orderBy("minute")))
+    between = hours.withColumn("next", F.lead("first").over(
+        Window.partitionBy("order_id").orderBy("hour")))
     steps = within.select("attempt", "next").unionByName(between.select("attempt", "next"))
-    return steps.where("attempt.hit").groupBy(
+    return steps.where("attempt.declined IS NOT NULL").groupBy(
         F.col("attempt.payment_method").alias("declined_method"),
         F.col("next").isNotNull().alias("retried"), F.col("next.payment_method").alias("next_method"),
     ).agg(F.count(F.lit(1)).alias("declines"),

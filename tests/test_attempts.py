@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import math
 from collections import Counter
 
 import pytest
@@ -12,6 +13,7 @@ from orderpay.operators import (
     decline_recovery,
     decline_trend,
     reconcile_payments,
+    timeline,
     unmatched_payments,
 )
 from orderpay.schemas import ORDERS_SCHEMA, PAYMENTS_SCHEMA
@@ -82,6 +84,39 @@ def test_reconciliation_names_the_difference(spark):
         ("gap", 5.0, None, "unclear"), ("EVEN", None, 10.0, "no_order"), ("stray", None, 0.0, "no_order")])
 
 
+@pytest.mark.parametrize("busy", [True, False])
+def test_retries_follow_within_and_across_hours(spark, monkeypatch, busy):
+    if not busy:
+        monkeypatch.setattr(timeline, "_busy_orders", lambda attempts: [])
+    soon, late = NOON + dt.timedelta(minutes=5), NOON + dt.timedelta(days=40)
+    paid = payments_of(
+        spark, ("copies",), ("copies",), ("copies", True, False, 10.0, soon, "card"),
+        ("copies", True, False, 10.0, soon, "card"),
+        ("amounts", False, False, 1.0), ("amounts", False, False, 2.0), ("amounts", None, None, None, late, None),
+        ("zeros", False, False, 0.0), ("zeros", False, False, -0.0), ("zeros", False, False, math.nan, soon),
+        ("zeros", False, False, math.nan, soon), ("zeros", False, True, 1.0, late, "card"),
+        ("last", True, False), ("last", False, False, 1.0, late, None), ("last", False, False, 1.0, None),
+        (None,), (None, True, False, 1.0, soon), ("", False, False), ("", True, None, 1.0, late))
+    assert bag(timeline.retries(paid)) == Counter([
+        ("PIX", True, "card", 2, 1), ("PIX", True, "PIX", 3, 1), ("PIX", True, None, 1, 0),
+        (None, False, None, 1, 0)])
+
+
+def test_retries_shuffle_each_attempt_once(spark, monkeypatch):
+    monkeypatch.setattr(timeline, "_busy_orders", lambda attempts: [])
+    plan = timeline.retries(payments_of(spark, ("a",)))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(order_id") == 1
+    assert plan.count("Exchange") == 2, "the other one adds up the counts"
+
+
+def test_only_orders_with_many_attempts_are_busy(spark):
+    ids = spark.range(20_000).selectExpr("if(id % 5 = 0, 'busy', string(id)) AS order_id")
+    found = timeline._busy_orders(ids)
+    assert "busy" in found
+    assert len(found) <= 1 / timeline.BUSY_SHARE
+    assert timeline._busy_orders(ids.limit(0)) == []
+
+
 def test_unmatched_payments_suggest_an_order(spark):
     orders = orders_of(spark, *[(id, 1.0, 1, NOON) for id in ("ab", "ab", "AB ", "é1", " ", None)])
     paid = payments_of(spark, ("ab",), (" aB",), (" aB",), ("É1",), ("",), ("  ",), (" ",), (None,), ("zz",))
