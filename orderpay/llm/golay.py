op6_golay_simhash_dedup: a third of the keys for each fingerprint

Symptom: shuffled data grew with the power 1.16 of the input, to 310 MB for 0.51 GB of documents, and CPU seconds with 1.07.
Evidence: 249,000 fingerprints were sent out under 20.1 million keys, as every near codeword of one segment was paired with every near codeword of another; chance meetings under a key grow with the square of the keys.
Fix: only pairs that hold the nearest codeword of one of the two segments are keys, which still brings together all fingerprints that differ in three bits or fewer.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 409 -> 319 s, shuffle 0.47 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 235 -> 101 MB; at 6 GB of input CPU 2959 -> 1942 s, shuffle 4.82 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 6.21 -> 6.21 GB, longest task 33 -> 39 s, peak JVM execution memory of a task 269 -> 269 MB; with hot keys, at 0.6 GB of input CPU 320 -> 298 s, shuffle 0.38 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 169 -> 101 MB.

@@ -40,7 +40,7 @@ def _tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def codeword_indices(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each 23-bit word the 12-bit indices of its near codewords, and how many count.
+    """For each 23-bit word the 12-bit indices of its near codewords, nearest first, and how many count.
 
     Indices beyond a word's number are to be ignored.
     """

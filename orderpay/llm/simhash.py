@@ -3,9 +3,10 @@
 A document's 64-bit fingerprint is the bitwise majority over the hashes of its
 word shingles.  To find fingerprints that differ in at most three bits, each
 is cut into three segments.  Three differing bits leave at least two segments
-with at most one each, and such segments share a near codeword of the Golay
-code.  So fingerprints meet under the pair of codewords of some two segments,
-where their distance is verified.
+with at most one each.  The codeword of the Golay code nearest to such a segment
+of either fingerprint is near that of the other too.  So both have the pair made
+of the first one's nearest codeword for one segment and the second one's for the
+other, and meet there, where their distance is verified.
 
 Equal fingerprints are reduced to one row first.  Under a key only enough
 verified links to connect its fingerprints are kept, never all pairs.
@@ -75,7 +76,7 @@ def fingerprints(docs: DataFrame, *, id: str = "doc_id", text: str = "text",
 
 
 def _keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Each fingerprint under every pair of near codewords of two of its segments."""
+    """Each fingerprint under pairs of near codewords of two of its segments, one of them the nearest."""
     for batch in batches:
         for first in range(0, len(batch), 5_000):
             prints = batch["fingerprint"].to_numpy()[first:first + 5_000]
@@ -84,11 +85,11 @@ def _keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     for at, width in SEGMENTS]
             for number, (x, y) in enumerate(((0, 1), (0, 2), (1, 2))):
                 (left, n_left), (right, n_right) = near[x], near[y]
-                keys = (number << 24) | (left[:, :, None] << 12) | right[:, None, :]
-                real = ((np.arange(left.shape[1]) < n_left[:, None])[:, :, None]
-                        & (np.arange(right.shape[1]) < n_right[:, None])[:, None, :])
+                keys = (number << 24) | np.c_[(left[:, :1] << 12) | right, (left[:, 1:] << 12) | right[:, :1]]
+                real = np.c_[np.arange(right.shape[1]) < n_right[:, None],
+                             np.arange(1, left.shape[1]) < n_left[:, None]]
                 yield pd.DataFrame({"key": keys[real].astype(np.int32),
-                                    "fingerprint": np.repeat(prints, real.sum(axis=(1, 2)))})
+                                    "fingerprint": np.repeat(prints, real.sum(axis=1))})
 
 
 def spanning_links(prints: np.ndarray, distance: int) -> Iterator[tuple[np.ndarray, int]]:

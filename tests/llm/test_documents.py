@@ -6,6 +6,7 @@ import hashlib
 import random
 import zlib
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -205,6 +206,17 @@ def test_near_fingerprints_form_components(spark):
     assert groups(found) == groups(near)
 
 
+def test_few_keys_join_all_fingerprints_within_three_bits():
+    one = np.random.default_rng(4).integers(0, 1 << 63, dtype=np.uint64)
+    flips = [sum(1 << bit for bit in bits) for n in range(4) for bits in combinations(range(64), n)]
+    prints = (one ^ np.array(flips, np.uint64)).view(np.int64)
+    keys = pd.concat(simhash._keys(iter([pd.DataFrame({"fingerprint": prints})])))
+    shared = keys["key"].isin(keys["key"][keys["fingerprint"] == prints[0]])
+    assert set(keys["fingerprint"][shared]) == set(prints.tolist())
+    assert not keys.duplicated().any()
+    assert keys.groupby("fingerprint").size().max() <= 33
+
+
 def test_near_copies_of_odd_rows(docs, empty):
     rows = simhash.near_copies(docs).collect()
     same = {r.doc_id: r.component_id for r in rows}
