op1_vantage_point_neighbours: compare each leaf with all its queries at once

Symptom: finding neighbours took 775 CPU seconds a GB of vectors, 555 of them in Python.
Evidence: a search went down the tree in ever smaller groups of queries, so for 513 queries a shard with under 128 leaves made 13,274 small comparisons, each sorting distances that were mostly too large to matter.
Fix: a query searches its own leaf first; then each leaf is visited once, with all queries that reach it, and scalar products pick those for which exact distances are needed.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 210 -> 173 s, shuffle 0.06 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.13 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 2455 -> 407 s, shuffle 0.90 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 1.28 GB, longest task 192 -> 13 s, peak JVM execution memory of a task 172 -> 122 MB; with hot keys, at 0.6 GB of input CPU 215 -> 164 s, shuffle 0.05 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.12 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -50,6 +50,18 @@ def distances(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     return found
 
 
+def may_reach(queries: np.ndarray, vectors: np.ndarray, reach: np.ndarray) -> np.ndarray:
+    """Whether any of the vectors may be as near to each query as its ``reach``.
+
+    Scalar products tell this for all pairs at once, up to rounding, which never rules out a
+    vector that is near enough.
+    """
+    squares = (np.einsum("ij,ij->i", queries, queries)[:, None]
+               + np.einsum("ij,ij->i", vectors, vectors))
+    away = squares * (1 - 1e-9) - 2 * (queries @ vectors.T)
+    return ~((away > reach[:, None] ** 2) & np.isfinite(away)).all(axis=1)
+
+
 def build(vectors: np.ndarray, rows: np.ndarray, rng: np.random.Generator,
           leaf: int = LEAF) -> Node:
     """The tree over ``vectors[rows]``; equal vectors may lie on both sides of a split."""
@@ -147,22 +159,24 @@ class Search:
         self.away = np.full((len(queries), k), np.inf)
         self.found = np.full((len(queries), k), np.iinfo(np.int64).max)
 
-    def visit(self, node: Node, who: np.ndarray) -> None:
-        """Search below ``node`` for the queries ``who``, each on its nearer side first."""
-        if not len(who):
-            return
-        if node.rows is not None:
-            self._compare(node.rows, who)
-            return
-        gap = distances(node.centre[None], self.queries[who])[0] - node.radius
-        for near, far, own in ((node.inside, node.outside, gap <= 0),
-                               (node.outside, node.inside, gap > 0)):
-            mine = who[own]
-            self.visit(near, mine)
-            reach = np.minimum(self.away[mine, -1], self.reach[mine])
-            self.visit(far, mine[within_reach(gap[own], reach, self.factor)])
+    def run(self, tree: Node) -> None:
+        """Search each query's own leaf first, then every other leaf once for all queries that reach it."""
+        everyone, nowhere = np.arange(len(self.queries)), np.full(len(self.queries), -1.0)
+        own = np.zeros(len(self.queries), int)
+        for number, (leaf, who) in enumerate(
+                leaves_within(tree, self.queries, everyone, nowhere, self.factor)):
+            own[who] = number
+            self._compare(leaf.rows, who)
+        reach = np.minimum(self.away[:, -1], self.reach)
+        for number, (leaf, who) in enumerate(
+                leaves_within(tree, self.queries, everyone, reach, self.factor)):
+            self._compare(leaf.rows, who[own[who] != number])
 
     def _compare(self, rows: np.ndarray, who: np.ndarray) -> None:
+        reach = np.minimum(self.away[who, -1], self.reach[who])
+        who = who[may_reach(self.queries[who], self.vectors[rows], reach)]
+        if not len(who):
+            return
         away = distances(self.queries[who], self.vectors[rows])
         ids = np.broadcast_to(self.ids[rows], away.shape)
         away = np.where(ids == self.query_ids[who][:, None], np.inf, away)
@@ -260,7 +274,7 @@ def _search_shards(rows: DataFrame, k: int, factor: float) -> DataFrame:
                     asking = part["id"].to_numpy(np.int64)
                     found = Search(matrix, ids, np.stack(part["v"]), asking,
                                    part["reach"].to_numpy(), k, factor)
-                    found.visit(tree, np.arange(len(part)))
+                    found.run(tree)
                     real = np.isfinite(found.away)
                     yield pd.DataFrame({"id_asked": np.repeat(asking, real.sum(axis=1)),
                                         "id": found.found[real], "score": found.away[real]})

@@ -81,6 +81,26 @@ def test_factor_one_searches_exactly(spark, vectors):
         assert np.allclose([s for _, s in near], away[order], rtol=1e-12)
 
 
+@pytest.mark.parametrize("scale", [1.0, 1e-120, 1e150])
+def test_a_leaf_is_compared_with_all_queries_at_once(monkeypatch, scale):
+    rng = np.random.default_rng(6)
+    held = np.r_[rng.normal(size=(3_000, 12)), np.ones((500, 12))] * scale
+    ids, asked = np.arange(len(held)), np.arange(0, len(held), 10)
+    compared, compare = [], neighbours.Search._compare
+    monkeypatch.setattr(neighbours.Search, "_compare",
+                        lambda self, rows, who: (compared.append(len(rows)), compare(self, rows, who)))
+    tree = neighbours.build(held, ids, rng)
+    search = neighbours.Search(held, ids, held[asked], asked, np.full(len(asked), np.inf), 10, 1.0)
+    search.run(tree)
+    assert sum(compared) == 2 * len(held)
+    away = neighbours.distances(held[asked], held)
+    away[np.arange(len(asked)), asked] = np.inf
+    nearest = np.lexsort((np.broadcast_to(ids, away.shape), away), axis=1)[:, :10]
+    assert np.array_equal(search.away, np.take_along_axis(away, nearest, 1))
+    real = np.isfinite(search.away)
+    assert np.array_equal(search.found[real], nearest[real])
+
+
 def test_queries_skip_shards_out_of_reach():
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(50, 16)) * 10
