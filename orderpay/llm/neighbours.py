op1_vantage_point_neighbours: shuffle vectors as stored and read them less often

Symptom: after the search became cheaper, Spark's own share of the work was the larger one: 217 to 239 JVM CPU seconds a GB of vectors in three runs, with 43 MB shuffled.
Evidence: vectors of floats were widened to doubles before both shuffles, and every vector was checked for odd components once to count them, once to draw the sample and twice to find the queries among them.
Fix: vectors travel as stored and are widened where distances are computed; rows are counted without their vectors, and the sample and the queries are picked before their vectors are checked.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 210 -> 173 s, shuffle 0.06 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.13 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 2455 -> 407 s, shuffle 0.90 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 1.28 GB, longest task 192 -> 13 s, peak JVM execution memory of a task 172 -> 122 MB; with hot keys, at 0.6 GB of input CPU 215 -> 164 s, shuffle 0.05 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.12 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -12,7 +12,7 @@ exact; larger factors skip more.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -41,6 +41,11 @@ class Node:
     outside: Node | None = None
 
 
+def stacked(vectors: Iterable[np.ndarray]) -> np.ndarray:
+    """A row for each vector, in double precision whatever they are stored as."""
+    return np.stack(list(vectors)).astype(float)
+
+
 def distances(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     """Euclidean distances in double precision, a row per query."""
     found = np.empty((len(queries), len(vectors)))
@@ -114,7 +119,7 @@ class ShardMap:
         each = n_rows / max(1, len(sample))  # rows that a sampled one stands for
         trees = {}
         for size in {len(v) for v in sample}:
-            known = np.stack([v for v in sample if len(v) == size])
+            known = stacked(v for v in sample if len(v) == size)
             everyone = np.arange(len(known))
             top = build(known, everyone, np.random.default_rng(size),
                         max(SAMPLED_LEAF, int(shard_rows / each)))
@@ -134,7 +139,7 @@ class ShardMap:
         for size in np.unique(sizes):
             rows = np.flatnonzero(sizes == size)
             tree = self.trees.get(int(size), Node(rows=self.others))
-            matrix = np.stack(vectors.iloc[rows])
+            matrix = stacked(vectors.iloc[rows])
             for leaf, who in leaves_within(tree, matrix, np.arange(len(rows)), reach[rows],
                                            self.factor):
                 for row in rows[who]:
@@ -205,20 +210,27 @@ def nearest(vectors: DataFrame, is_query: Column, *, k: int = 10, factor: float
     """
     if factor < 1:
         raise ValueError("factor must be 1 or more")
-    usable = vectors.where(F.col(id).isNotNull() & _usable(F.col(vector))).select(
-        F.col(id).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("v"),
-        F.size(vector).alias("size"), is_query.alias("asks"))
-    shard_map = _map_shards(usable, shard_rows, factor)
+    def usable(rows: DataFrame) -> DataFrame:
+        return rows.where(F.col(id).isNotNull() & _usable(F.col(vector))).select(
+            F.col(id).cast("long").alias("id"), F.col(vector).alias("v"),
+            F.size(vector).alias("size"))
+
+    n_rows = vectors.count()
+    share = min(1.0, SAMPLE / max(1, n_rows))
+    shard_map = _map_shards(usable(vectors.sample(share, seed=1)), share, n_rows, shard_rows, factor)
 
     @F.pandas_udf("array<int>")
     def shards_within(v: pd.Series, reach: pd.Series) -> pd.Series:
         return shard_map.shards(v, reach)
 
-    placed = usable.withColumn("home", shards_within("v", F.lit(-1.0)))
+    def placed(rows: DataFrame) -> DataFrame:
+        return usable(rows).withColumn("home", shards_within("v", F.lit(-1.0)))
+
     part = F.pmod(F.xxhash64("id"), F.size("home")).cast("int")
-    dealt = placed.select("size", F.get("home", part).alias("shard"), F.lit(0).alias("kind"),
-                          "id", "v", F.lit(math.inf).alias("reach"))
-    asked = placed.where("asks").withColumn("reach", F.lit(math.inf))
+    dealt = placed(vectors).select(
+        "size", F.get("home", part).alias("shard"), F.lit(0).alias("kind"), "id", "v",
+        F.lit(math.inf).alias("reach"))
+    asked = placed(vectors.where(is_query)).withColumn("reach", F.lit(math.inf))
 
     def ask(shards: Column, queries: DataFrame) -> DataFrame:
         rows = queries.select("size", F.explode(shards).alias("shard"), F.lit(1).alias("kind"),
@@ -236,13 +248,13 @@ def nearest(vectors: DataFrame, is_query: Column, *, k: int = 10, factor: float
     return best.select(F.col("id_asked").alias("query_id"), "rank", F.col("id").alias(id), "score")
 
 
-def _map_shards(usable: DataFrame, shard_rows: int, factor: float) -> ShardMap:
-    """Made from about ``SAMPLE`` vectors; a table that fits in one shard needs none."""
-    n_rows = usable.count()
+def _map_shards(sample: DataFrame, share: float, n_rows: int, shard_rows: int,
+                factor: float) -> ShardMap:
+    """Made from the ``sample``, a ``share`` of all rows; a table that fits in one shard needs none."""
     if n_rows <= shard_rows:
         return ShardMap({}, np.arange(1), factor)
-    sample = usable.select("v").sample(min(1.0, SAMPLE / n_rows), seed=1).toPandas()["v"]
-    return ShardMap.of_sample(list(sample), n_rows, shard_rows, factor)
+    known = list(sample.select("v").toPandas()["v"])
+    return ShardMap.of_sample(known, round(len(known) / share), shard_rows, factor)
 
 
 def _nearest_found(found: DataFrame, k: int) -> DataFrame:
@@ -267,12 +279,12 @@ def _search_shards(rows: DataFrame, k: int, factor: float) -> DataFrame:
                     if not held:
                         continue
                     known = pd.concat(held)
-                    ids, matrix = known["id"].to_numpy(np.int64), np.stack(known["v"])
+                    ids, matrix = known["id"].to_numpy(np.int64), stacked(known["v"])
                     tree = build(matrix, np.arange(len(ids)), np.random.default_rng(len(ids)))
                 for first in range(0, len(rows), QUERY_BATCH):
                     part = rows.iloc[first:first + QUERY_BATCH]
                     asking = part["id"].to_numpy(np.int64)
-                    found = Search(matrix, ids, np.stack(part["v"]), asking,
+                    found = Search(matrix, ids, stacked(part["v"]), asking,
                                    part["reach"].to_numpy(), k, factor)
                     found.run(tree)
                     real = np.isfinite(found.away)

@@ -123,6 +123,20 @@ def test_copies_of_one_vector_get_several_shards():
     assert len(shards.shards(pd.Series(sample[:1]), pd.Series([-1.0]))[0]) >= 12
 
 
+def test_vectors_are_shuffled_as_stored_and_compared_in_double_precision(spark, vectors, monkeypatch):
+    shuffled, search = [], neighbours._search_shards
+    monkeypatch.setattr(neighbours, "_search_shards",
+                        lambda rows, *rest: (shuffled.append(rows.schema["v"].dataType), search(rows, *rest))[1])
+    near = {}
+    for kind in ("array<float>", "array<double>"):
+        table = spark.createDataFrame(vectors, "vec_id long, embedding array<float>").selectExpr(
+            "vec_id", f"CAST(embedding AS {kind}) AS embedding")
+        near[kind] = sorted(map(tuple, neighbours.nearest(
+            table, F.col("vec_id") % 50 == 0, factor=1, shard_rows=400).collect()))
+    assert [t.simpleString() for t in shuffled] == ["array<float>"] * 2 + ["array<double>"] * 2
+    assert len(near["array<float>"]) == 240 and near["array<float>"] == near["array<double>"]
+
+
 def test_fewer_vectors_than_asked_for(spark, vectors):
     few = spark.createDataFrame(vectors[:4] + vectors[-7:], "vec_id long, embedding array<double>")
     assert neighbours.nearest(few, F.lit(True)).count() == 12
